@@ -52,6 +52,7 @@ def clean(df: DataFrame) -> DataFrame:
     """Parse times, derive clearing time, fill categories and normalise causes.
 
     Works row by row, so it applies to a whole export, a batch or a stream.
+    Columns other than the export columns pass through unchanged.
     """
     out = {}
     for name, _ in INCIDENT_FIELDS:
@@ -65,7 +66,8 @@ def clean(df: DataFrame) -> DataFrame:
         elif name in CATEGORY_FILLS:
             c = F.coalesce(c, F.lit(CATEGORY_FILLS[name]))
         out[name] = c.alias(name)
-    parsed = df.select(*out.values())
+    extra = [c for c in df.columns if c not in out]
+    parsed = df.select(*out.values(), *extra)
     end = F.coalesce(F.col("closed_datetime"), F.col("resolved_datetime"))
     return parsed.withColumns(
         {

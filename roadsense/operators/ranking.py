@@ -46,7 +46,8 @@ def row_index(
     parts = tagged.groupBy("_rx_pid", *group_cols).agg(
         F.min("_rx_mid").alias("_rx_first"), F.count(F.lit(1)).alias("_rx_cnt")
     )
-    before = Window.partitionBy(*group_cols).orderBy("_rx_pid").rowsBetween(
+    spec = Window.partitionBy(*group_cols) if group_cols else Window
+    before = spec.orderBy("_rx_pid").rowsBetween(
         Window.unboundedPreceding, -1
     )
     parts = parts.withColumn(
