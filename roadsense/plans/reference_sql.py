@@ -342,3 +342,132 @@ SELECT q.query_id, q.page >= 1 AND q.lim >= 1 AS valid,
   CASE WHEN q.page >= 1 AND q.lim >= 1 THEN coalesce(t.total, 0) END AS total,
   CASE WHEN q.page >= 1 AND q.lim >= 1 THEN CAST(ceil(coalesce(t.total, 0) / q.lim) AS BIGINT) END AS pages
 FROM q LEFT JOIN t USING (query_id)"""
+
+
+def _written(col: str) -> str:
+    """DuckDB expression for the wall-clock time as written, offset ignored."""
+    t = f"trim({col})"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({t}, '{TIME_PATTERN}', {i})"
+
+    base = (
+        f"try_strptime({g(1)} || '-' || {g(2)} || '-' || {g(3)} || ' ' || {g(4)} || ':' || {g(5)}"
+        f" || ':' || {g(6)}, '%Y-%m-%d %H:%M:%S')"
+    )
+    return f"(CASE WHEN regexp_matches({t}, '{TIME_PATTERN}') THEN {base} END)"
+
+
+_INT_TYPES = "('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'UBIGINT', 'UINTEGER', 'USMALLINT', 'UTINYINT')"
+_NUM_TYPES = "('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'UBIGINT', 'UINTEGER', 'DOUBLE', 'FLOAT', 'HUGEINT')"
+
+
+def _typed(key: str, kind: str) -> str:
+    jt = f"json_type(body, '$.{key}')"
+    if kind == "string":
+        return f"CASE WHEN {jt} = 'VARCHAR' THEN json_extract_string(body, '$.{key}') END"
+    if kind == "boolean":
+        return f"CASE WHEN {jt} = 'BOOLEAN' THEN CAST(json_extract(body, '$.{key}') AS BOOLEAN) END"
+    if kind == "int":
+        return f"CASE WHEN {jt} IN {_INT_TYPES} THEN CAST(json_extract(body, '$.{key}') AS INTEGER) END"
+    return f"CASE WHEN {jt} IN {_NUM_TYPES} THEN CAST(json_extract(body, '$.{key}') AS DOUBLE) END"
+
+
+def _absent(key: str) -> str:
+    return f"json_extract(body, '$.{key}') IS NULL"
+
+
+_VALIDATED = """
+d AS (SELECT DISTINCT ON (request_id) request_id, body FROM score_requests),
+v AS (
+  SELECT request_id, body, CASE WHEN body IS NULL THEN 'no_body'
+    WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'malformed'
+    WHEN len(json_keys(body)) = 0 THEN 'no_body'
+    WHEN NOT list_contains(json_keys(body), 'event_cause') OR NOT list_contains(json_keys(body), 'start_datetime')
+      THEN 'missing_fields'
+  END AS reason
+  FROM d
+)"""
+
+VALIDATE_REQUESTS = "WITH " + _VALIDATED + " SELECT request_id, reason IS NULL AS accepted, reason FROM v"
+
+_REQ_CAUSE = _CAUSE.replace("event_cause", f"({_typed('event_cause', 'string')})")
+
+_PARSED = "WITH " + _VALIDATED + f""",
+raw AS (
+  SELECT request_id, {_typed('start_datetime', 'string')} AS start_text, {_REQ_CAUSE} AS event_cause,
+    {_typed('event_type', 'string')} AS event_type,
+    coalesce({_typed('corridor', 'string')}, 'Non-corridor') AS corridor,
+    coalesce({_typed('zone', 'string')}, 'Unknown') AS zone,
+    coalesce({_typed('police_station', 'string')}, 'Unknown') AS police_station,
+    coalesce({_typed('veh_type', 'string')}, 'none') AS veh_type,
+    coalesce({_typed('priority', 'string')}, 'Low') AS priority,
+    {_typed('requires_road_closure', 'boolean')} AS requires_road_closure,
+    {_typed('latitude', 'double')} AS latitude, {_typed('longitude', 'double')} AS longitude,
+    CASE WHEN {_absent('authenticated')} THEN 'yes' ELSE {_typed('authenticated', 'string')} END AS authenticated,
+    CASE WHEN {_absent('client_id')} THEN 1 ELSE {_typed('client_id', 'int')} END AS client_id,
+    CASE WHEN {_absent('description')} THEN '' ELSE {_typed('description', 'string')} END AS description,
+    coalesce(CASE WHEN {_absent('gba_identifier')} THEN 'none' ELSE {_typed('gba_identifier', 'string')} END, 'none')
+      AS gba_identifier,
+    coalesce(CASE WHEN {_absent('junction')} THEN 'Unknown' ELSE {_typed('junction', 'string')} END, 'Unknown')
+      AS junction
+  FROM v WHERE reason IS NULL
+),
+parsed AS (
+  SELECT *, {_parse('start_text')} AS start_datetime,
+    CAST(hour({_written('start_text')}) AS INTEGER) AS written_hour,
+    CAST(isodow({_written('start_text')}) - 1 AS INTEGER) AS written_dow
+  FROM raw
+)"""
+
+PARSE_SCORE_REQUESTS = _PARSED + """
+SELECT request_id, event_cause, start_datetime, written_hour, written_dow, event_type, corridor, zone,
+  police_station, veh_type, priority, requires_road_closure, latitude, longitude, authenticated, client_id,
+  description, gba_identifier, junction
+FROM parsed"""
+
+RECOMMEND_ALERTS = _PARSED + """
+SELECT request_id, list_filter([
+    CASE WHEN coalesce(requires_road_closure, false) THEN '⚠️ Full road closure required' END,
+    CASE WHEN event_type = 'planned' THEN '📅 Planned — pre-deploy 2 hrs early' END,
+    CASE WHEN written_hour BETWEEN 7 AND 10 OR written_hour BETWEEN 17 AND 21
+      THEN '🕐 Peak hour — expect 2× congestion' END,
+    CASE WHEN written_dow >= 5 THEN '📆 Weekend — higher civilian traffic' END], lambda x: x IS NOT NULL) AS alerts
+FROM parsed"""
+
+_FEEDBACK = f"""
+WITH d AS (SELECT DISTINCT ON (post_id) post_id, posted_at, body FROM feedback_posts),
+ok AS (SELECT * FROM d WHERE coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'),
+p AS (
+  SELECT post_id, posted_at AS submitted_at, {_typed('predicted_level', 'int')} AS predicted_level,
+    {_typed('actual_level', 'int')} AS actual_level
+  FROM ok
+),
+log AS (
+  SELECT printf('FB%04d', row_number() OVER (ORDER BY submitted_at, post_id) - 1) AS feedback_id, post_id,
+    submitted_at, predicted_level, actual_level,
+    predicted_level IS NOT DISTINCT FROM actual_level AS prediction_correct
+  FROM p
+)"""
+
+RECORD_FEEDBACK = _FEEDBACK + " SELECT * FROM log"
+
+FEEDBACK_ACCURACY = _FEEDBACK + """
+SELECT count(*) AS total, CAST(count_if(prediction_correct) AS BIGINT) AS correct,
+  CASE WHEN count(*) > 0 THEN round(100.0 * count_if(prediction_correct) / count(*), 1) END AS accuracy
+FROM log"""
+
+# Brute-force top three neighbours by cosine over eligible embeddings.
+COSINE_TOP_K = """
+WITH e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+  WHERE embedding IS NOT NULL AND list_count(embedding) = len(embedding)),
+n AS (SELECT *, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS nv FROM e),
+m AS (SELECT len(v) AS l FROM n WHERE nv > 0 GROUP BY l ORDER BY count(*) DESC, l LIMIT 1),
+ok AS (SELECT n.* FROM n, m WHERE nv > 0 AND len(v) = m.l),
+pairs AS (
+  SELECT a.vec_id, b.vec_id AS neighbour_id, list_dot_product(a.v, b.v) / (a.nv * b.nv) AS similarity
+  FROM ok a JOIN ok b ON a.vec_id <> b.vec_id
+)
+SELECT vec_id, CAST(rank AS INTEGER) AS rank, neighbour_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY round(similarity, 6) DESC, neighbour_id) AS rank FROM pairs
+) WHERE rank <= 3"""

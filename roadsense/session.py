@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +53,14 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     n = df.count()
     return F.broadcast(df) if n <= limit else df
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send ``module_name``'s functions to Python workers by value.
+
+    Functions that run inside ``applyInPandas`` are then usable on executors
+    where this package is not installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
