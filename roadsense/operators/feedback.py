@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from roadsense.operators.ranking import row_index
 from roadsense.operators.requests import body_variant, typed_field
+from roadsense.session import path_exists
 
 LOG_SCHEMA = (
     "feedback_id string, post_id bigint, submitted_at timestamp_ntz, "
@@ -53,15 +54,8 @@ def number_records(records: DataFrame, first: int = 0) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    if _exists(spark, log_path):
+    if path_exists(spark, log_path):
         return spark.read.schema(LOG_SCHEMA).parquet(log_path)
     return spark.createDataFrame([], LOG_SCHEMA)
 
