@@ -471,3 +471,13 @@ pairs AS (
 SELECT vec_id, CAST(rank AS INTEGER) AS rank, neighbour_id, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY round(similarity, 6) DESC, neighbour_id) AS rank FROM pairs
 ) WHERE rank <= 3"""
+
+STREAM_INCIDENT_INGEST = _WITH_CLEANED + """
+SELECT id, status, event_cause, start_datetime, duration_mins, modified_datetime FROM cleaned"""
+
+UPSERT_INCIDENT_VERSIONS = _WITH_CLEANED + """
+SELECT id, status, priority, event_cause, start_datetime, actual_end, duration_mins, modified_datetime FROM cleaned"""
+
+CONGESTION_BY_CORRIDOR_STORED = _with_labelled("37.07996302066667", "110.58377283033333") + """
+SELECT corridor, avg(CAST(target = 2 AS DOUBLE)) AS high_rate
+FROM labelled GROUP BY corridor ORDER BY high_rate DESC, corridor"""

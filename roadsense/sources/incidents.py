@@ -105,6 +105,8 @@ def read_incident_csv(spark: SparkSession, folder: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
         .schema(text_schema)
         .csv(folder)
