@@ -21,21 +21,55 @@ from roadsense.operators.ranking import row_index
 APPROX_ACCURACY = 10_000
 
 
+# Groups with at most this many values are sorted inside one task; larger
+# groups are ranked across tasks.
+IN_TASK_LIMIT = 1_000_000
+
+
+def _interpolate(lo_v, hi_v, frac):
+    return lo_v + (hi_v - lo_v) * frac
+
+
+def _in_task_quantiles(base: DataFrame, keys: list[str], qs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Quantiles of groups proven small: sort each group's values in one task."""
+    grouped = base.groupBy(*keys).agg(F.sort_array(F.collect_list("_q_v")).alias("_q_s"))
+    n = F.size("_q_s")
+    cols = []
+    for q, name in zip(qs, names):
+        pos = F.lit(float(q)) * (n - 1)
+        lo = F.floor(pos).cast("int")
+        hi = F.least(lo + 1, n - 1)
+        cols.append(_interpolate(F.get("_q_s", lo), F.get("_q_s", hi), pos - lo).alias(name))
+    return grouped.select(*keys, *cols)
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     qs: Sequence[float],
     names: Sequence[str],
     group_cols: Sequence[str] = (),
+    in_task_limit: int = IN_TASK_LIMIT,
 ) -> DataFrame:
     """One row per group with a column per quantile, named by ``names``.
 
-    Null values are ignored. Groups keys must be non-null.
+    Null and NaN values are ignored. Group keys must be non-null. The largest
+    group's size is counted first: when it is within ``in_task_limit`` each
+    group is sorted in one task, otherwise values are ranked across tasks.
     """
     group_cols = list(group_cols)
     base = df.select(*group_cols, F.col(value).alias("_q_v")).where(
         F.col("_q_v").isNotNull() & ~F.isnan("_q_v")
     )
+    if group_cols:
+        largest = base.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    else:
+        largest = base.count()
+    if (largest or 0) <= in_task_limit:
+        if not group_cols:
+            one = base.withColumn("_q_g", F.lit(0))
+            return _in_task_quantiles(one, ["_q_g"], qs, names).drop("_q_g")
+        return _in_task_quantiles(base, group_cols, qs, names)
     if not group_cols:
         base = base.withColumn("_q_g", F.lit(0))
         keys = ["_q_g"]
@@ -72,7 +106,7 @@ def exact_quantiles(
     interp = vals.select(
         *[F.col(f"t.{k}").alias(k) for k in keys],
         F.col("t.qi").alias("qi"),
-        (F.col("a._q_v") + (F.col("b._q_v") - F.col("a._q_v")) * F.col("t.frac")).alias("_q_out"),
+        _interpolate(F.col("a._q_v"), F.col("b._q_v"), F.col("t.frac")).alias("_q_out"),
     )
     out = interp.groupBy(*keys).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("_q_out"))).alias(n) for i, n in enumerate(names)]

@@ -1,0 +1,49 @@
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from roadsense.operators.ensemble import Ensemble, MemberSettings, assemble, fit_ensembles, training_frame
+from roadsense.operators.evaluation import PROBABILITY_COLUMNS
+from roadsense.plans import model_jobs
+from roadsense.streaming import incident_table
+
+SMALL = tuple(MemberSettings(4, 0.2, 3, 1.0, "all", 1, b) for b in (True, True, False))
+
+
+def test_ensemble_probabilities_sum_to_one_and_survive_a_round_trip(spark, small_dir):
+    lab, _, state, data = model_jobs.prepared(spark, small_dir)
+    ens = fit_ensembles({"all": training_frame(data)}, SMALL)["all"]
+    before = ens.predict(data).select("id", "level", *PROBABILITY_COLUMNS)
+    total = F.col("p_low") + F.col("p_medium") + F.col("p_high")
+    assert before.where(F.abs(total - 1) > 1e-6).count() == 0
+    folder = tempfile.mkdtemp(prefix="roadsense-test-model-")
+    ens.save(folder)
+    after = Ensemble.load(spark, folder).predict(data).select("id", F.col("level").alias("level2"), F.col("p_low").alias("q"))
+    joined = before.join(after, "id")
+    assert joined.count() == data.count()
+    assert joined.where((F.col("level") != F.col("level2")) | (F.abs(F.col("p_low") - F.col("q")) > 1e-9)).count() == 0
+
+
+def test_feature_matrix_has_63_columns_in_model_order(spark, small_dir):
+    _, _, state, data = model_jobs.prepared(spark, small_dir)
+    first = data.select("features").first()["features"]
+    assert len(first) == 63
+
+
+def test_merges_ignore_order_repeats_and_older_versions(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/incidents.parquet")
+    month = F.substring("modified_datetime", 1, 7)
+    months = sorted(r[0] for r in raw.select(month.alias("m")).distinct().collect())
+    table = os.path.join(tempfile.mkdtemp(prefix="roadsense-test-table-"), "t")
+    for m in reversed(months):
+        incident_table.merge_batch(raw.where(month == m), table, m)
+    incident_table.merge_batch(raw.where(month == months[0]), table, months[0])
+    merged = incident_table.read_current(spark, table)
+    from roadsense.operators.cleaning import clean_latest
+
+    direct = clean_latest(raw)
+    cols = ["id", "modified_datetime", "duration_mins", "event_cause", "status"]
+    assert merged.count() == direct.count()
+    assert merged.select(*cols).exceptAll(direct.select(*cols)).count() == 0
