@@ -19,23 +19,32 @@ TIME_PATTERN = (
 )
 
 
-def _part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, TIME_PATTERN, i)
+# Text after the seconds: an optional fraction, then an optional zone.
+_TAIL_FRACTION = r"^\.(\d{1,6})"
+_TAIL_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 
-def written_local_time(c: Column) -> Column:
-    """The wall-clock time as written in the text, before any offset is removed."""
+def _valid(c: Column) -> tuple[Column, Column]:
     text = F.trim(c)
-    ok = text.rlike(TIME_PATTERN)
-    seconds = F.concat(
-        _part(text, 6), F.lit("."), F.rpad(_part(text, 7), 6, "0")
-    ).cast("decimal(8,6)")
+    return text, text.rlike(TIME_PATTERN)
+
+
+def written_local_time(c: Column) -> Column:
+    """The wall-clock time as written in the text, before any offset is removed.
+
+    Once the text matches the pattern, every field sits at a fixed position, so
+    fields are cut with ``substring`` rather than one regular expression each.
+    """
+    text, ok = _valid(c)
+    tail = F.substring(text, 20, 20)
+    micros = F.rpad(F.regexp_extract(tail, _TAIL_FRACTION, 1), 6, "0")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), micros).cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(
-        _part(text, 1).cast("int"),
-        _part(text, 2).cast("int"),
-        _part(text, 3).cast("int"),
-        _part(text, 4).cast("int"),
-        _part(text, 5).cast("int"),
+        F.substring(text, 1, 4).try_cast("int"),
+        F.substring(text, 6, 2).try_cast("int"),
+        F.substring(text, 9, 2).try_cast("int"),
+        F.substring(text, 12, 2).try_cast("int"),
+        F.substring(text, 15, 2).try_cast("int"),
         seconds,
     )
     return F.when(ok, local)
@@ -43,7 +52,7 @@ def written_local_time(c: Column) -> Column:
 
 def offset_minutes(c: Column) -> Column:
     """Minutes east of UTC named by the text's offset; 0 for ``Z`` or none."""
-    zone = _part(F.trim(c), 8)
+    zone = F.regexp_extract(F.trim(c), _TAIL_ZONE, 1)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.substring(zone, 2, 2).try_cast("int")
     minutes = F.substring(zone, 5, 2).try_cast("int")

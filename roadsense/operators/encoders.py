@@ -154,13 +154,15 @@ class FeatureState:
             }
         )
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add the code and statistic features to rows with row features.
+    def lookups(self) -> dict[str, DataFrame]:
+        """Per-column lookup tables, built, cached and size-checked once."""
+        if getattr(self, "_lookups", None) is None:
+            self._lookups = self._build_lookups()
+        return self._lookups
 
-        One left join per category column against a lookup holding that
-        column's code and statistics, plus one for the (cause, priority) pair.
-        """
+    def _build_lookups(self) -> dict[str, DataFrame]:
         stat_cols = ("load", "high_rate", "cls0", "cls1", "cls2", "median_mins")
+        out = {}
         for c in CODED_COLUMNS:
             codes = self.codes.where(F.col("column_name") == c).select("value", "code")
             lut = codes
@@ -176,13 +178,25 @@ class FeatureState:
                 F.col("code").alias(f"_{s}_code"),
                 *[F.col(x).alias(f"_{s}_{x}") for x in stat_cols if x in lut.columns],
             )
-            key = F.coalesce(F.col(c), F.lit(NULL_TOKEN))
-            df = df.join(broadcast_if_small(lut), key == F.col("_k"), "left").drop("_k")
+            out[c] = broadcast_if_small(lut.cache())
         pair = self.pair_medians.select(
             F.col("event_cause").alias("_pc"), F.col("priority").alias("_pp"), F.col("median_mins").alias("_cp_med")
         )
+        out["_pair"] = broadcast_if_small(pair.cache())
+        return out
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the code and statistic features to rows with row features.
+
+        One left join per category column against a lookup holding that
+        column's code and statistics, plus one for the (cause, priority) pair.
+        """
+        luts = self.lookups()
+        for c in CODED_COLUMNS:
+            key = F.coalesce(F.col(c), F.lit(NULL_TOKEN))
+            df = df.join(luts[c], key == F.col("_k"), "left").drop("_k")
         df = df.join(
-            broadcast_if_small(pair),
+            luts["_pair"],
             (F.col("event_cause") == F.col("_pc")) & (F.col("priority") == F.col("_pp")),
             "left",
         ).drop("_pc", "_pp")

@@ -25,6 +25,12 @@ DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 20
 
 
+def _set_key(mask: F.Column, values: list[F.Column]) -> F.Column:
+    """Key of a filter set: the filter mask plus the JSON of the filter values."""
+    struct = F.struct(*[v.alias(c) for v, c in zip(values, FILTER_COLUMNS)])
+    return F.concat(mask.cast("string"), F.lit(":"), F.to_json(struct))
+
+
 def normalise_queries(requests: DataFrame) -> DataFrame:
     """Apply defaults, drop empty filters and derive the filter-set key and mask."""
     page = F.coalesce(F.col("page"), F.lit(DEFAULT_PAGE)).cast("long")
@@ -35,35 +41,36 @@ def normalise_queries(requests: DataFrame) -> DataFrame:
         lambda a, b: a + b,
         [F.when(F.col(f"f_{c}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(FILTER_COLUMNS)],
     )
+    q = q.withColumn("mask", mask)
     return q.withColumns(
         {
             "valid": (F.col("page") >= 1) & (F.col("lim") >= 1),
-            "set_key": F.to_json(F.struct(*[F.col(f"f_{c}").alias(c) for c in FILTER_COLUMNS])),
-            "mask": mask,
+            "set_key": _set_key(F.col("mask"), [F.col(f"f_{c}") for c in FILTER_COLUMNS]),
         }
     )
 
 
 def set_members(incidents: DataFrame, queries: DataFrame) -> DataFrame:
-    """Rows ``(set_key, *LISTING_COLUMNS)``: each incident of each filter set in use."""
-    sets = queries.where("valid").select("set_key", "mask", *[f"f_{c}" for c in FILTER_COLUMNS]).distinct().cache()
+    """Rows ``(set_key, *LISTING_COLUMNS)``: each incident of each filter set in use.
+
+    Every incident emits one key per filter combination in use (the set of
+    combinations is at most 64), and one equi-join against the filter sets
+    keeps the keys some query asked for.
+    """
+    sets = queries.where("valid").select("set_key", "mask").distinct().cache()
     masks = sorted(r["mask"] for r in sets.select("mask").distinct().collect())
-    inc = incidents.select(*sorted(set(LISTING_COLUMNS + FILTER_COLUMNS)))
-    parts = []
-    for m in masks:
-        cols = [c for i, c in enumerate(FILTER_COLUMNS) if m & (1 << i)]
-        s = sets.where(F.col("mask") == m).select("set_key", *[F.col(f"f_{c}").alias(c) for c in cols])
-        if not cols:
-            # The unfiltered set: every incident, keyed through a constant column.
-            cols = ["_all"]
-            s = s.withColumn("_all", F.lit(0))
-        joined = inc.withColumn("_all", F.lit(0)).join(broadcast_if_small(s), cols)
-        parts.append(joined.select("set_key", *LISTING_COLUMNS))
-    if not parts:
-        return incidents.sparkSession.createDataFrame(
-            [], f"set_key string, {', '.join(f'{c} {inc.schema[c].dataType.simpleString()}' for c in LISTING_COLUMNS)}"
+    keys = [
+        _set_key(
+            F.lit(m),
+            [F.col(c) if m & (1 << i) else F.lit(None).cast("string") for i, c in enumerate(FILTER_COLUMNS)],
         )
-    return reduce(DataFrame.unionByName, parts)
+        for m in masks
+    ]
+    inc = incidents.select(*LISTING_COLUMNS, *[c for c in FILTER_COLUMNS if c not in LISTING_COLUMNS])
+    if not keys:
+        return inc.select(F.lit(None).cast("string").alias("set_key"), *LISTING_COLUMNS).where(F.lit(False))
+    exploded = inc.select(F.explode(F.array(*keys)).alias("set_key"), *LISTING_COLUMNS)
+    return exploded.join(broadcast_if_small(sets.select("set_key")), "set_key")
 
 
 def incident_totals(incidents: DataFrame, requests: DataFrame) -> DataFrame:

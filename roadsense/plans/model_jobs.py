@@ -28,7 +28,7 @@ from roadsense.operators.ensemble import (
 )
 from roadsense.operators.evaluation import PROBABILITY_COLUMNS
 from roadsense.operators.ranking import row_index
-from roadsense.plans.incident_jobs import cleaned_incidents
+from roadsense.plans.incident_jobs import cleaned_incidents, feature_state, fitted_thresholds, labelled
 from roadsense.plans.similarity_jobs import build_similarity_index
 from roadsense.session import checkpoint_dir, path_exists, scratch_path
 from roadsense.sources.requests import read_table
@@ -76,12 +76,10 @@ class ModelState:
 def prepared(spark: SparkSession, data_dir: str):
     """Labelled incidents, thresholds, fitted feature state and assembled features."""
     checkpoint_dir(spark)
-    cleaned = cleaned_incidents(spark, data_dir)
-    lab, t = labels.labelled_incidents(cleaned)
-    lab = lab.cache()
-    state = FeatureState.fit(lab)
+    lab = labelled(spark, data_dir)
+    state = feature_state(spark, data_dir)
     data = assemble(state.transform(features.row_features(lab)), KEEP).cache()
-    return lab, t, state, data
+    return lab, fitted_thresholds(spark, data_dir), state, data
 
 
 def _split(data: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +129,7 @@ def train_model(spark: SparkSession, data_dir: str, model_dir: str, settings=MEM
     ModelState(t, state, fitted["all"]).save(model_dir)
     for name, df in analytics.dashboard_bundle(lab).items():
         df.write.mode("overwrite").parquet(f"{model_dir}/dashboard/{name}")
-    build_similarity_index(lab).write.mode("overwrite").parquet(f"{model_dir}/similarity_index")
+    build_similarity_index(lab, state=state).write.mode("overwrite").parquet(f"{model_dir}/similarity_index")
     spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").parquet(f"{model_dir}/_complete")
     metrics = evaluation.holdout_metrics(pred, actual="target", predicted="level")
     total = lab.agg(F.count(F.lit(1)).alias("labelled_rows"))
