@@ -3,15 +3,15 @@
 An incident is saved again when it is updated or closed, and exports are
 re-sent, so the raw table holds several versions and exact copies of each
 incident. ``latest_versions`` keeps the version with the greatest
-``modified_datetime`` per id with one hash-partitioned aggregate (with a
-map-side partial step that already drops copies). ``clean`` then parses the
+``modified_datetime`` per id with a rank-1 window filter, which Spark runs as a
+per-task top-1 before the shuffle and a sorted pass after it. ``clean`` then parses the
 times, works out the clearing time and tidies the categories, all as one
 projection that stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsense.functions.rules import CATEGORY_FILLS
@@ -30,13 +30,13 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per id: the version with the greatest ``modified_datetime``.
 
     ``modified_datetime`` is fixed-width UTC text, so text order is time order.
-    Rows with equal id and ``modified_datetime`` are copies of one row.
+    Rows with equal id and ``modified_datetime`` are copies of one row. The
+    rank-1 filter lets Spark keep only each task's newest row per id before
+    the shuffle, and columns a caller does not use are pruned from the scan.
     """
-    others = [c for c in raw.columns if c != "id"]
-    latest = raw.groupBy("id").agg(
-        F.max_by(F.struct(*others), F.col("modified_datetime")).alias("_v")
-    )
-    return latest.select("id", *[F.col(f"_v.{c}").alias(c) for c in others])
+    newest_first = Window.partitionBy("id").orderBy(F.col("modified_datetime").desc())
+    ranked = raw.withColumn("_version_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
 def minutes_between(start: Column, end: Column) -> Column:
