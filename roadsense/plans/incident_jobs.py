@@ -40,8 +40,12 @@ def raw_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 _SHARED: dict[tuple, object] = {}
 
 
+def _session_key(spark: SparkSession) -> tuple:
+    return (spark.sparkContext.applicationId, id(spark))
+
+
 def _shared(spark: SparkSession, key: tuple, build):
-    k = (id(spark), *key)
+    k = (*_session_key(spark), *key)
     if k not in _SHARED:
         _SHARED[k] = build()
     return _SHARED[k]
@@ -49,7 +53,7 @@ def _shared(spark: SparkSession, key: tuple, build):
 
 def release_shared(spark: SparkSession) -> None:
     """Unpersist the tables this session shares between jobs."""
-    for k in [k for k in _SHARED if k[0] == id(spark)]:
+    for k in [k for k in _SHARED if k[:2] == _session_key(spark)]:
         v = _SHARED.pop(k)
         if isinstance(v, DataFrame):
             v.unpersist()
