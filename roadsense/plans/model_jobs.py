@@ -172,11 +172,14 @@ def save_and_reload_model_state(spark: SparkSession, data_dir: str) -> DataFrame
     after = reloaded.score(lab2, ["id"]).select(
         "id", F.col("level").alias("level_after"), *[F.col(c).alias(f"{c}_after") for c in PROBABILITY_COLUMNS]
     )
-    joined = before.join(after, "id")
-    same = F.lit(True)
+    joined = before.join(after, "id").cache()
+    differs = F.lit(False)
     for c in PROBABILITY_COLUMNS:
-        same = same & (F.abs(F.col(c) - F.col(f"{c}_after")) <= 1e-9)
-    return joined.select("id", "level_before", "level_after", same.alias("probabilities_match"))
+        differs = differs | (F.abs(F.col(c) - F.col(f"{c}_after")) > 1e-9)
+    mismatched = joined.where(differs).count()
+    if mismatched:
+        raise ValueError(f"reloaded model gives different probabilities on {mismatched} incidents")
+    return joined.select("id", "level_before", "level_after")
 
 
 def score_requests(spark: SparkSession, validated: DataFrame, state: ModelState) -> DataFrame:
