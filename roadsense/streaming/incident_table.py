@@ -5,8 +5,9 @@ written to its own folder ``batch=<key>`` under the table path, replacing that
 folder if the batch is applied again. Readers see one row per id: the version
 with the greatest ``modified_datetime`` across all folders, so a stored row is
 only ever replaced by a strictly newer version, re-applying a batch changes
-nothing, and batch order does not matter. ``compact`` folds the folders into
-one, so reads stay one scan as the table grows.
+nothing, and batch order does not matter. Reading costs one scan and one
+shuffle by id over all folders; where a table format with MERGE is available,
+the same batches can be merged in place instead.
 
 The stream jobs use ``foreachBatch`` with the micro-batch id as the folder key:
 a micro-batch replayed after a failure rewrites the same folder, which gives
@@ -44,11 +45,6 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_versions(stored).select(*CLEANED_COLUMNS)
 
 
-def compact(spark: SparkSession, table_path: str, compacted_key: str) -> None:
-    """Write the current rows as one folder; older folders can then be retired."""
-    read_current(spark, table_path).write.mode("overwrite").parquet(f"{table_path}-compact/batch={compacted_key}")
-
-
 def incident_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Raw export rows from Parquet files arriving in ``source_dir``."""
     return (
