@@ -19,11 +19,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadsense.operators import analytics, labels
 from roadsense.operators.cleaning import CLEANED_COLUMNS, clean, latest_versions
-from roadsense.session import path_exists
+from roadsense.session import broadcast_if_small, path_exists
 from roadsense.sources.incidents import INCIDENT_SCHEMA, conform
 
 
@@ -85,6 +86,49 @@ def start_summary(
     return _start(incident_file_stream(spark, source_dir), handle, checkpoint)
 
 
+def _corridor_contributions(rows: DataFrame, thresholds: labels.Thresholds, sign: int) -> DataFrame:
+    lab = labels.label(labels.valid_durations(rows), thresholds)
+    return lab.select(
+        "corridor",
+        F.lit(sign).alias("n"),
+        (F.col("target") == 2).cast("int") * F.lit(sign),
+    ).toDF("corridor", "n", "high")
+
+
+def corridor_deltas(
+    spark: SparkSession, table_path: str, new_rows: DataFrame, batch_id: int, thresholds: labels.Thresholds
+) -> DataFrame:
+    """Per-corridor changes in (incidents, High incidents) caused by one batch.
+
+    Only stored versions of the batch's own ids are read (ids are broadcast
+    when their count is proven small), from folders of earlier batches, so a
+    replayed batch yields the same deltas. A new version counts only when it
+    is strictly newer than the stored one, and then replaces its contribution.
+    """
+    ids = new_rows.select("id", F.col("modified_datetime").alias("_new_modified")).cache()
+    if path_exists(spark, table_path):
+        stored = spark.read.parquet(table_path).where(F.col("batch").cast("long") < batch_id).drop("batch")
+        prior = latest_versions(stored.join(broadcast_if_small(ids.select("id")), "id", "left_semi"))
+    else:
+        prior = new_rows.where(F.lit(False))
+    newer = ids.join(prior.select("id", F.col("modified_datetime").alias("_old_modified")), "id", "left").where(
+        F.col("_old_modified").isNull() | (F.col("_new_modified") > F.col("_old_modified"))
+    ).select("id")
+    added = _corridor_contributions(new_rows.join(newer, "id", "left_semi"), thresholds, 1)
+    removed = _corridor_contributions(prior.join(newer, "id", "left_semi"), thresholds, -1)
+    return added.unionByName(removed).groupBy("corridor").agg(F.sum("n").alias("n"), F.sum("high").alias("high"))
+
+
+def corridor_high_rate_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
+    """Current High share per corridor: the sum of all stored deltas."""
+    totals = spark.read.parquet(deltas_path).groupBy("corridor").agg(F.sum("n").alias("n"), F.sum("high").alias("high"))
+    return (
+        totals.where(F.col("n") > 0)
+        .select("corridor", (F.col("high") / F.col("n")).alias("high_rate"))
+        .orderBy(F.desc("high_rate"), F.asc("corridor"))
+    )
+
+
 def start_corridor_high_rate(
     spark: SparkSession,
     source_dir: str,
@@ -93,12 +137,20 @@ def start_corridor_high_rate(
     checkpoint: str,
     thresholds: labels.Thresholds,
 ) -> StreamingQuery:
-    """Merge new files, then refresh each corridor's share of High congestion."""
+    """Merge new files and keep each corridor's share of High congestion current.
+
+    Each micro-batch writes its count deltas to ``{result_path}/deltas``; the
+    share is read with ``corridor_high_rate_from_deltas``. Work per batch grows
+    with the batch, not with the table, apart from one filtered scan.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table_path, f"{batch_id:012d}")
-        lab = labels.label(labels.valid_durations(read_current(batch.sparkSession, table_path)), thresholds)
-        analytics.congestion_by_corridor(lab).write.mode("overwrite").parquet(result_path)
+        session = batch.sparkSession
+        key = f"{batch_id:012d}"
+        new_rows = clean_batch(batch).cache()
+        deltas = corridor_deltas(session, table_path, new_rows, batch_id, thresholds)
+        deltas.write.mode("overwrite").parquet(f"{result_path}/deltas/batch={key}")
+        new_rows.write.mode("overwrite").parquet(f"{table_path}/batch={key}")
+        new_rows.unpersist()
 
     return _start(incident_file_stream(spark, source_dir), handle, checkpoint)
-
