@@ -46,7 +46,7 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_versions(stored).select(*CLEANED_COLUMNS)
 
 
-def incident_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def incident_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Raw export rows from Parquet files arriving in ``source_dir``."""
     return (
         spark.readStream.schema(INCIDENT_SCHEMA)

@@ -17,7 +17,7 @@ from roadsense.operators import feedback, requests
 from roadsense.sources.requests import schema_of
 
 
-def request_file_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def request_file_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 16) -> DataFrame:
     return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
 
