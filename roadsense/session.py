@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, taking it from the session.
 
-    The cluster names the folder in ``spark.checkpoint.dir``; the function only
-    falls back to a local folder when nothing is configured (a local test run).
+    The cluster names the folder in ``spark.checkpoint.dir``. Only a session that
+    runs in one local process may do without: it gets a new temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,7 +25,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = "/tmp/roadsense-checkpoints"
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="roadsense-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
