@@ -15,9 +15,10 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from roadsense.llm.common import DOCUMENTS, sliced
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Encoded pieces that a task remembers before it starts anew.
 REMEMBERED = 300_000
+ID_MASK = (1 << 32) - 1
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -65,7 +67,7 @@ class Encoder:
         self.merges = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+            self.merges[vocab[left], vocab[right]] = rank << 32 | vocab[left + right]  # compares by rank
         self.length = dict.fromkeys([*self.inner, *self.final], 1)
         self.lookahead = self.sufficient_lookahead()
         self.buffer_size = 2 * self.lookahead + 2 * max(self.length.values())
@@ -80,7 +82,8 @@ class Encoder:
         in a token with which ``q`` starts.
         """
         reach, starts = defaultdict(int), {}
-        for (p, q), (_, merged) in self.merges.items():
+        for (p, q), merged in self.merges.items():
+            merged &= ID_MASK
             self.length[merged] = self.length[p] + self.length[q]
             starts[merged] = p
             longest, a = reach[q], q
@@ -91,22 +94,17 @@ class Encoder:
         return max(reach.values(), default=0)
 
     def merged(self, symbols: list[int]) -> list[int]:
-        """Merge pairs, lowest rank first and from left to right, until none is left."""
-        merges = self.merges
-        while len(symbols) > 1:
-            found = [merges[p] for p in zip(symbols, symbols[1:]) if p in merges]
-            if not found:
-                break
-            best = min(found)
-            out, i, last = [], 0, len(symbols) - 1
-            while i <= last:
-                if i < last and merges.get((symbols[i], symbols[i + 1])) == best:
-                    out.append(best[1])
-                    i += 2
-                else:
-                    out.append(symbols[i])
-                    i += 1
-            symbols = out
+        """Merge the pair of lowest rank, the first from the left, until none is left."""
+        get, none = self.merges.get, 1 << 62
+        pairs = [get(p, none) for p in zip(symbols, symbols[1:])]
+        while pairs and (best := min(pairs)) != none:
+            i = pairs.index(best)
+            symbols[i : i + 2] = [best & ID_MASK]
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = get((symbols[i], symbols[i + 1]), none)
+            if i:
+                pairs[i - 1] = get((symbols[i - 1], symbols[i]), none)
         return symbols
 
     def stream(self, symbols: Iterable[int]) -> Iterator[int]:
@@ -116,7 +114,7 @@ class Encoder:
         buffer = list(islice(symbols, size))
         while len(buffer) == size:
             done = 0
-            for token in self.merged(buffer):
+            for token in self.merged(buffer.copy()):
                 if done + self.length[token] > size - self.lookahead:
                     break
                 done += self.length[token]
@@ -127,12 +125,14 @@ class Encoder:
     def word(self, word: str) -> bytes:
         """Token ids of one piece of the split pattern, as 32-bit numbers."""
         data = word.encode()
-        symbols = (self.inner[b] if i < len(data) else self.final[b] for i, b in enumerate(data, 1))
-        return np.fromiter(self.stream(symbols), np.int32).tobytes()
+        if len(data) < self.buffer_size:
+            return array("i", self.merged([*map(self.inner.__getitem__, data[:-1]), self.final[data[-1]]])).tobytes()
+        symbols = chain(map(self.inner.__getitem__, data[:-1]), [self.final[data[-1]]])
+        return array("i", self.stream(symbols)).tobytes()
 
     def run(self, run: str) -> bytes:
         """Token ids of a run of text without white space."""
-        if "NFC" in self.normal:
+        if "NFC" in self.normal and not run.isascii():
             run = unicodedata.normalize("NFC", run)
         if "Lowercase" in self.normal:
             run = run.replace("Σ", "σ").lower()  # letter by letter: no special sigma at a word's end

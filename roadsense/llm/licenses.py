@@ -88,7 +88,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Return ``(doc_id, licenses, windows)`` for every document.
 
     ``licenses`` has the sorted identifiers of all notices of which the text around a
-    retrieved window holds at least 80% of the shingles; ``windows`` is the number of
+    retrieved window holds most, and at least 80%, of the shingles; ``windows`` is the number of
     windows retrieved. Null texts and texts of fewer than five words have none.
     """
     index, members = notice_index(docs.sparkSession, notices)
@@ -100,11 +100,12 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def verified(start: Column) -> Column:
         def held(own: list[int]) -> Column:
             near = F.slice(hashes, F.greatest(start + 1 - len(own), F.lit(1)), 2 * len(own) + WINDOW)
-            share = F.size(F.array_intersect(near, F.array(*map(F.lit, own)))) / len(set(own))
-            return share >= CONTAINMENT
+            return F.size(F.array_intersect(near, F.array(*map(F.lit, own)))) / len(set(own))
 
-        names = F.array(*(F.when(held(own), F.lit(name)) for name, own in index))
-        return F.array_compact(names)
+        shares = F.array(*(F.struct(held(own).alias("share"), F.lit(name).alias("name")) for name, own in index))
+        enough = F.filter(shares, lambda s: s["share"] >= CONTAINMENT)
+        # Versions of one license differ in a word: only the closest notices count.
+        return F.transform(F.filter(enough, lambda s: s["share"] == F.array_max(enough)["share"]), lambda s: s["name"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), shingles(F.col(text_col)).alias("hashes"))
     rows = rows.select("doc_id", "hashes", F.coalesce(F.filter(window_starts(hashes, STEP), retrieved), F.array().cast("array<int>")).alias("starts"))

@@ -18,6 +18,7 @@ import os
 import random
 import re
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import Counter
 
@@ -66,7 +67,7 @@ class ChunkIds(dict):
     def __missing__(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise ValueError("white space beside a space")
-        ids = np.array(self.codec.encode_ordinary(" " + chunk), np.uint32).tobytes()
+        ids = array("I", self.codec.encode_ordinary(" " + chunk)).tobytes()
         if len(self) > REMEMBERED:
             self.clear()
         if len(chunk) < 64:
@@ -79,11 +80,11 @@ class ChunkIds(dict):
             try:
                 rest = b"".join(map(self.__getitem__, rest))
                 if first or not rest:
-                    return np.array(self.codec.encode_ordinary(first), np.uint32).tobytes() + rest
+                    return array("I", self.codec.encode_ordinary(first)).tobytes() + rest
                 return rest
             except ValueError:
                 pass
-        return np.array(self.codec.encode(text, allowed_special="all"), np.uint32).tobytes()
+        return array("I", self.codec.encode(text, allowed_special="all")).tobytes()
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

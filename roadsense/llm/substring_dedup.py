@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadsense.llm.common import DOCUMENTS, sliced, text_bytes
 
@@ -221,10 +222,9 @@ def remove_repeated(
         columns += [pa.array(kept, pa.binary()).cast(pa.string()), table["rest"]]
         return pa.table(columns, ["doc_id", "n_words", "n_removed", "text", "rest"])
 
-    kind = whole.schema["rest"].dataType.simpleString()
-    return whole.groupBy("doc_group").cogroup(matches.groupBy("doc_group")).applyInArrow(
-        cut, f"doc_id long, n_words long, n_removed long, text string, rest {kind}"
-    )
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "n_words", "n_removed")])
+    schema = schema.add("text", T.StringType()).add("rest", whole.schema["rest"].dataType)
+    return whole.groupBy("doc_group").cogroup(matches.groupBy("doc_group")).applyInArrow(cut, schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
