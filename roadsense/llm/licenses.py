@@ -1,10 +1,10 @@
 """License notices in documents, found with MinHash over overlapping windows.
 
-Texts become arrays of five-word shingle hashes. A window is four shingles, and a new
-one starts every two, so each shingle lies in two windows. For each of ``BANDS`` bands
-of one row, a window's MinHash is the shingle whose hash is nearest to a random number.
+Texts become arrays of five-word shingle hashes. A window is two shingles, and a new
+one starts at each shingle, so each lies in two windows. For each of ``BANDS`` bands of
+one row, a window's MinHash is the shingle whose hash is nearest to a random number.
 A window that holds one shingle of a notice shares a band with it with a probability of
-at least 1 - (3/4)**24, or 99.9%; longer notices are surer still. What is retrieved is
+at least 1 - (1/2)**10, or 99.9%; longer notices are surer still. What is retrieved is
 then verified by the exact share of the notice's shingles in the text around it.
 
 Everything runs as SQL expressions within a scan of the documents, without a shuffle.
@@ -37,9 +37,8 @@ NOTICES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 )
 SHINGLE_WORDS = 5
-WINDOW = 4
-STEP = 2
-BANDS = 24
+WINDOW = 2
+BANDS = 10
 CONTAINMENT = 0.8
 _rng = random.Random(11)
 POINTS = [_rng.getrandbits(63) for _ in range(BANDS)]
@@ -65,8 +64,8 @@ def band(hashes: Column, start: Column, point: int) -> Column:
     return F.least(*(F.get(hashes, start + k).bitwiseXOR(F.lit(point)) for k in range(WINDOW)))
 
 
-def window_starts(hashes: Column, step: int) -> Column:
-    return F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(step)))
+def window_starts(hashes: Column) -> Column:
+    return F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1))
 
 
 def notice_index(spark: SparkSession, notices=NOTICES) -> tuple[list[tuple[str, list[int]]], list[set[int]]]:
@@ -75,7 +74,7 @@ def notice_index(spark: SparkSession, notices=NOTICES) -> tuple[list[tuple[str,
     rows = spark.range(1).select(texts).select("notice.name", shingles(F.col("notice.text")).alias("hashes"))
 
     def minima(point: int) -> Column:
-        return F.transform(window_starts(F.col("hashes"), 1), lambda start: band(F.col("hashes"), start, point))
+        return F.transform(window_starts(F.col("hashes")), lambda start: band(F.col("hashes"), start, point))
 
     bands = F.array(*map(minima, POINTS))
     found = rows.select("name", "hashes", bands.alias("bands")).collect()
@@ -108,7 +107,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return F.transform(F.filter(enough, lambda s: s["share"] == F.array_max(enough)["share"]), lambda s: s["name"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), shingles(F.col(text_col)).alias("hashes"))
-    rows = rows.select("doc_id", "hashes", F.coalesce(F.filter(window_starts(hashes, STEP), retrieved), F.array().cast("array<int>")).alias("starts"))
+    rows = rows.select("doc_id", "hashes", F.coalesce(F.filter(window_starts(hashes), retrieved), F.array().cast("array<int>")).alias("starts"))
     names = F.array_sort(F.array_distinct(F.flatten(F.transform("starts", verified))))
     return rows.select("doc_id", names.alias("licenses"), F.size("starts").alias("windows"))
 
