@@ -9,7 +9,8 @@ the reference. Windows that start before and end after a factor's boundary are
 looked up like all others, so no match is lost there. Factors of at least
 ``window_words`` words are duplicate spans.
 
-Fingerprints have 64 bits: among ten billion windows, about three may match wrongly.
+Fingerprints have 64 bits. Their highest byte is not sent, because a block's range fixes
+it once there are 256 blocks; with fewer blocks, at least 56 bits are compared.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def _packed(group: np.ndarray, ids: np.ndarray, at: np.ndarray, hashes: np.ndarr
             ids[s:e][runs].tobytes(),
             np.diff(np.r_[runs, e - s]).astype(np.uint32).tobytes(),
             steps.view(np.uint8).reshape(-1, 4).T.tobytes(),  # the high bytes, mostly zero, stand together
-            None if hashes is None else hashes[s:e].tobytes(),
+            None if hashes is None else hashes[s:e].view(np.uint8).reshape(-1, 8)[:, :7].tobytes(),
         )
 
 
@@ -163,8 +164,10 @@ def matched_windows(docs: DataFrame, window: int, blocks: int, groups: int) -> D
         known = np.concatenate([np.full(len(p[0]), r["hashes"] is None) for p, r in zip(parts, rows)])
         found = known.copy()
         if not known.all():
-            hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint64) for r in rows if r["hashes"] is not None])
-            found[~known] = _beyond_first(hashes, ids[~known])
+            low = np.frombuffer(b"".join(r["hashes"] for r in rows if r["hashes"] is not None), np.uint8).reshape(-1, 7)
+            hashes = np.zeros((len(low), 8), np.uint8)
+            hashes[:, :7] = low
+            found[~known] = _beyond_first(hashes.view(np.uint64).ravel(), ids[~known])
         ids, at = ids[found], at[found]
         order = np.lexsort((at, ids))
         return _batch("doc_group", list(_packed(ids[order] % groups, ids[order], at[order])))
