@@ -40,11 +40,14 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     Documents without a repeated passage keep their text as it is. ``n_chars``, where
     there is such a column, follows the text.
     """
-    carried = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    found = substring_dedup.remove_repeated(carried).where("n_removed < n_words or n_words = 0")
-    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("rest.row.text"))
-    new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return found.select(*(new.get(c, F.col(f"rest.row.`{c}`")).alias(c) for c in docs.columns))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    carried = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("row"))
+    found = substring_dedup.remove_repeated(carried, keep_spacing=True).where("n_removed < n_words or n_words = 0")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text")} | {c: F.col(f"rest.row.`{c}`") for c in others}
+    if "n_chars" in others:
+        columns["n_chars"] = F.coalesce(n_chars, columns["n_chars"])
+    return found.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

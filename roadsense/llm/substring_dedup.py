@@ -184,12 +184,17 @@ def factors(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
 
 
 def remove_repeated(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window_words: int = WINDOW_WORDS,
+    keep_spacing: bool = False,
 ) -> DataFrame:
     """Take repeated passages out of every document but the one with the smallest id.
 
     Returns ``(doc_id, n_words, n_removed, text, rest)``: ``text`` has the words that
-    stay, joined by one space, and ``rest`` is a struct of the input's other columns
+    stay, joined by one space (``keep_spacing``: texts that lose nothing stay as they
+    are), and ``rest`` is a struct of the input's other columns
     (null if there are none). Words are parted by ASCII white space. Null texts have
     no words. Ids must not be null or repeat.
     """
@@ -220,7 +225,7 @@ def remove_repeated(
             for start, end in reversed(spans.get(i, ())):
                 del words[start:end]
             n_removed.append(n_words[-1] - len(words))
-            kept.append(b" ".join(words))
+            kept.append(text if keep_spacing and not n_removed[-1] else b" ".join(words))
         columns = [table["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
         columns += [pa.array(kept, pa.binary()).cast(pa.string()), table["rest"]]
         return pa.table(columns, ["doc_id", "n_words", "n_removed", "text", "rest"])
