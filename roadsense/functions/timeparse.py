@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 # Date, space or T, time, optional fraction of up to 6 digits, optional Z or offset.
 TIME_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)"
-    r"(?:\.(\d{1,6}))?(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$"
+    r"(?:\.(\d{1,6}))?(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 
 # Text after the seconds: an optional fraction, then an optional zone.
 _TAIL_FRACTION = r"^\.(\d{1,6})"
-_TAIL_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_TAIL_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _valid(c: Column) -> tuple[Column, Column]:

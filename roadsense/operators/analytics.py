@@ -149,6 +149,11 @@ def dashboard_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
+DASHBOARD_COLUMNS = [
+    "id", "target", "event_cause", "event_type", "priority", "requires_road_closure", "corridor", "zone",
+    "police_station", "gba_identifier", "start_datetime", "duration_mins", "latitude", "longitude",
+]
+
 DASHBOARD = {
     "events_by_cause": events_by_cause,
     "events_by_hour": events_by_hour,

@@ -15,14 +15,12 @@ RECORD_KEYS = [
 
 def timestamp_text(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS[.ffffff]+00:00`` for a UTC ``timestamp_ntz``."""
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(
-        ts.isNotNull(),
-        F.concat(
-            F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
-            F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-            F.lit("+00:00"),
-        ),
+    text = ts.cast("string")  # date_format would go through the session's time zone
+    fraction = F.substring(text, 21, 6)
+    return F.concat(
+        F.substring(text, 1, 19),
+        F.when(fraction != "", F.concat(F.lit("."), F.rpad(fraction, 6, "0"))).otherwise(F.lit("")),
+        F.lit("+00:00"),
     )
 
 

@@ -74,6 +74,9 @@ def append_feedback(spark: SparkSession, log_path: str, posts: DataFrame, quaran
         added = fresh.count()
         if added:
             number_records(fresh, start).write.mode("append").parquet(log_path)
+        if path_exists(spark, quarantine_path):  # a batch that is tried again adds nothing
+            kept = spark.read.schema(bad.schema).parquet(quarantine_path).select("post_id")
+            bad = bad.join(kept, "post_id", "left_anti")
         bad.write.mode("append").parquet(quarantine_path)
     finally:
         fresh.unpersist()

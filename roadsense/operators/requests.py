@@ -25,7 +25,13 @@ _NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def body_variant(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a variant; null unless the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is also read as the first of
+    two array elements: anything behind the value changes their number.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit(",1]"))) == 2
+    return F.when(whole, F.try_parse_json(body))
 
 
 def json_field(v: Column, key: str) -> Column:

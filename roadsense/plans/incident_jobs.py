@@ -34,55 +34,19 @@ def raw_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_incidents(spark, incidents_path(data_dir))
 
 
-# Tables shared by the jobs of one session, keyed by session and data folder.
-# The cleaned and labelled tables feed dozens of results, so each is built and
-# cached once per session (spilling to disk when large) instead of per job.
-_SHARED: dict[tuple, object] = {}
-
-
-def _session_key(spark: SparkSession) -> tuple:
-    return (spark.sparkContext.applicationId, id(spark))
-
-
-def _shared(spark: SparkSession, key: tuple, build):
-    k = (*_session_key(spark), *key)
-    if k not in _SHARED:
-        _SHARED[k] = build()
-    return _SHARED[k]
-
-
-def release_shared(spark: SparkSession) -> None:
-    """Unpersist the tables this session shares between jobs."""
-    for k in [k for k in _SHARED if k[:2] == _session_key(spark)]:
-        v = _SHARED.pop(k)
-        if isinstance(v, DataFrame):
-            v.unpersist()
-
-
 def cleaned_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version per id, cleaned; cached once per session."""
-    return _shared(
-        spark, ("cleaned", data_dir), lambda: cleaning.clean_latest(raw_incidents(spark, data_dir)).cache()
-    )
+    """Latest version per id, cleaned. Not cached, so each job reads only its own columns."""
+    return cleaning.clean_latest(raw_incidents(spark, data_dir))
 
 
 def fitted_thresholds(spark: SparkSession, data_dir: str) -> labels.Thresholds:
-    return _shared(
-        spark,
-        ("thresholds", data_dir),
-        lambda: labels.fit_thresholds(labels.valid_durations(cleaned_incidents(spark, data_dir))),
-    )
+    return labels.fit_thresholds(labels.valid_durations(cleaned_incidents(spark, data_dir)))
 
 
 def labelled(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Labelled incidents; thresholds fitted, or the stored ones."""
     t = labels.Thresholds(rules.STORED_P33, rules.STORED_P66) if stored else fitted_thresholds(spark, data_dir)
-
-    def build() -> DataFrame:
-        out, _ = labels.labelled_incidents(cleaned_incidents(spark, data_dir), t)
-        return out.cache()
-
-    return _shared(spark, ("labelled", data_dir, stored), build)
+    return labels.labelled_incidents(cleaned_incidents(spark, data_dir), t)[0]
 
 
 # -- cleaning -----------------------------------------------------------------
@@ -198,16 +162,17 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all twelve dashboard results as tables; return an index of them.
 
-    The labelled input is cached once and shared by the twelve aggregates.
+    The columns they need are cached once and shared by the twelve aggregates.
     The returned frame lists each result's name, folder and row count.
     """
     out_dir = out_dir or scratch_path(spark, "dashboard")
-    lab = labelled(spark, data_dir)
+    lab = labelled(spark, data_dir).select(*analytics.DASHBOARD_COLUMNS).cache()
     rows = []
     for name, df in analytics.dashboard_bundle(lab).items():
         path = f"{out_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
         rows.append((name, path))
+    lab.unpersist()
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("result"), F.lit(path).alias("path"), "rows")
@@ -306,8 +271,8 @@ def high_rate_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_state(spark: SparkSession, data_dir: str) -> FeatureState:
-    """Lookups fitted on all labelled incidents; fitted once per session."""
-    return _shared(spark, ("feature_state", data_dir), lambda: FeatureState.fit(labelled(spark, data_dir)))
+    """Lookups fitted on all labelled incidents."""
+    return FeatureState.fit(labelled(spark, data_dir))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ from roadsense.operators.ensemble import (
 )
 from roadsense.operators.evaluation import PROBABILITY_COLUMNS
 from roadsense.operators.ranking import row_index
-from roadsense.plans.incident_jobs import cleaned_incidents, feature_state, fitted_thresholds, labelled
+from roadsense.plans.incident_jobs import cleaned_incidents, feature_state, fitted_thresholds, incidents_path, labelled
 from roadsense.plans.similarity_jobs import build_similarity_index
-from roadsense.session import checkpoint_dir, path_exists, scratch_path
+from roadsense.session import checkpoint_dir, file_states, path_exists, scratch_path
 from roadsense.sources.requests import read_table
 
 KEEP = ["id", "target", "requires_road_closure"]
@@ -109,8 +109,14 @@ def train_member_3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/roadsense-models/{key}"
+    """Where every session finds the model of the incident table as it is now.
+
+    Spark names a new checkpoint folder for each application; models lie beside them.
+    The key covers the table's files, so changed data leads to a new model.
+    """
+    state = repr((data_dir.rstrip("/"), file_states(spark, incidents_path(data_dir))))
+    shared = checkpoint_dir(spark).rpartition("/")[0]
+    return f"{shared}/roadsense-models/{hashlib.sha1(state.encode()).hexdigest()[:16]}"
 
 
 def train_model(spark: SparkSession, data_dir: str, model_dir: str, settings=MEMBER_SETTINGS) -> DataFrame:

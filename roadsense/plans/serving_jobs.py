@@ -18,10 +18,13 @@ PARSED_REQUEST_COLUMNS = [
 ]
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.validate_requests(read_table(spark, data_dir, "score_requests")).select(
-        "request_id", "accepted", "reason"
+def validate_requests(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """Accept or reject every request; rejected ones are also written to a side table."""
+    validated = requests.validate_requests(read_table(spark, data_dir, "score_requests"))
+    validated.where("not accepted").select("request_id", "received_at", "body", "reason").write.parquet(
+        rejected_path or scratch_path(spark, "rejected-requests")
     )
+    return validated.select("request_id", "accepted", "reason")
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
