@@ -86,15 +86,17 @@ class UrlModel:
                 start = step[end]
                 words.append(name[start:end] if start >= 0 else OTHER)
                 end = start if start >= 0 else end - 1
-            words = [w for i, w in enumerate(words[::-1]) if w != OTHER or not i or words[::-1][i - 1] != OTHER]
+            words.reverse()
+            words = [w for w, before in zip(words, [None, *words]) if w != OTHER or before != OTHER]
             if len(self.seen) > 100_000:
                 self.seen.clear()
-            self.seen[name] = words
+            if len(name) < 64:
+                self.seen[name] = words
         return words
 
     def words(self, host: str, path: str) -> list[str]:
         """All words of a host and path, cut at everything but letters first."""
-        return [w for name in re.findall("[a-z]+", f"{host} {path}".lower()) for w in self.split(name[:1000])]
+        return [w for name in re.findall("[a-z]+", f"{host} {path}".lower()) for w in self.split(name)]
 
     def score(self, words: list[str]) -> float:
         """Log odds that a URL with these words is to be blocked."""
