@@ -75,7 +75,7 @@ SHORT = {
     "gba_identifier": "gba",
 }
 
-def _unpivot(df: DataFrame, columns: list[str], extra: list[str], null_token: str | None = None) -> DataFrame:
+def unpivot(df: DataFrame, columns: list[str], extra: list[str], null_token: str | None = None) -> DataFrame:
     """Rows ``(column_name, value, *extra)`` for each of ``columns``."""
     pairs = [
         F.struct(
@@ -91,7 +91,7 @@ def _unpivot(df: DataFrame, columns: list[str], extra: list[str], null_token: st
 
 def fit_codes(labelled: DataFrame) -> DataFrame:
     """``(column_name, value, code)``: 0-based position in code-point order."""
-    distinct = _unpivot(labelled, CODED_COLUMNS, [], NULL_TOKEN).distinct()
+    distinct = unpivot(labelled, CODED_COLUMNS, [], NULL_TOKEN).distinct()
     coded = row_index(distinct, ["column_name"], ["value"], out="code")
     return coded.select("column_name", "value", F.col("code").cast("int").alias("code"))
 
@@ -99,7 +99,7 @@ def fit_codes(labelled: DataFrame) -> DataFrame:
 def fit_group_stats(labelled: DataFrame) -> DataFrame:
     """Counts and class shares per ``(column_name, value)`` in one aggregation."""
     cols = sorted(set(LOAD_COLUMNS + HIGH_RATE_COLUMNS + CLASS_RATE_COLUMNS))
-    long = _unpivot(labelled, cols, ["id", "target"])
+    long = unpivot(labelled, cols, ["id", "target"])
     t = F.col("target")
     return long.groupBy("column_name", "value").agg(
         F.count("id").alias("load"),
@@ -112,7 +112,7 @@ def fit_group_stats(labelled: DataFrame) -> DataFrame:
 
 def fit_medians(labelled: DataFrame) -> DataFrame:
     """Exact median clearing time per cause and per corridor."""
-    long = _unpivot(labelled, MEDIAN_COLUMNS, ["duration_mins"])
+    long = unpivot(labelled, MEDIAN_COLUMNS, ["duration_mins"])
     return exact_quantiles(long, "duration_mins", [0.5], ["median_mins"], ["column_name", "value"])
 
 

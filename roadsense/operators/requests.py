@@ -97,6 +97,7 @@ def parse_requests(validated: DataFrame) -> DataFrame:
         fields[name] = c.alias(name)
     raw = accepted.select(
         "request_id",
+        "received_at",
         F.col("request_id").cast("string").alias("id"),
         *fields.values(),
     )

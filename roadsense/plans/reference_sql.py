@@ -481,3 +481,85 @@ SELECT id, status, priority, event_cause, start_datetime, actual_end, duration_m
 CONGESTION_BY_CORRIDOR_STORED = _with_labelled("37.07996302066667", "110.58377283033333") + """
 SELECT corridor, avg(CAST(target = 2 AS DOUBLE)) AS high_rate
 FROM labelled GROUP BY corridor ORDER BY high_rate DESC, corridor"""
+
+AUDIT_INCIDENT_EXPORTS = f"""
+WITH latest AS (
+  SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_datetime DESC) = 1
+),
+timed AS (
+  SELECT *, {_parse("start_datetime")} AS s, coalesce({_parse("closed_datetime")}, {_parse("resolved_datetime")}) AS e
+  FROM latest
+)
+SELECT id, CASE WHEN s IS NULL THEN 'no_start'
+  WHEN closed_datetime IS NULL AND resolved_datetime IS NULL THEN 'not_ended'
+  WHEN e IS NULL THEN 'unreadable_end' ELSE 'not_positive' END AS reason,
+  start_datetime, closed_datetime, resolved_datetime
+FROM timed WHERE s IS NULL OR e IS NULL OR e <= s"""
+
+AS_REPORTED_TRAINING_SET = WITH_LABELLED + f""",
+first0 AS ({CLEANED_INCIDENTS.replace("modified_datetime DESC", "modified_datetime")})
+SELECT f.id, {_parse("f.modified_datetime")} AS reported_at, f.event_type, f.event_cause, f.priority,
+  f.requires_road_closure, f.corridor, f.zone, f.junction, f.police_station, f.gba_identifier, f.veh_type, f.veh_no,
+  f.cargo_material, f.kgid, f.assigned_to_police_id, f.citizen_accident_id, f.latitude, f.longitude, f.endlatitude,
+  f.end_address, f.description, f.authenticated, f.client_id, f.start_datetime, f.end_datetime, l.duration_mins, l.target
+FROM first0 f JOIN labelled l ON f.id = l.id WHERE {_parse("f.modified_datetime")} < l.actual_end"""
+
+# At every start, all incidents of the station that are open then; the peak is at a start.
+STATION_PEAK_DEMAND = WITH_LABELLED + f""",
+need AS (
+  SELECT police_station, start_datetime AS s, actual_end AS e,
+    floor(least(greatest(lo * ({_SEVERITY} / 3.0e0), lo), hi)) AS officers
+  FROM (SELECT *, [2, 6, 14][target + 1] AS lo, [5, 12, 28][target + 1] AS hi FROM labelled)
+),
+levels AS (
+  SELECT a.police_station, a.s, sum(b.officers) AS officers, count(*) AS incidents
+  FROM (SELECT DISTINCT police_station, s FROM need) a
+  JOIN need b ON a.police_station = b.police_station AND b.s <= a.s AND a.s < b.e GROUP BY ALL
+)
+SELECT police_station, CAST(officers AS BIGINT) AS peak_officers, s AS peak_start, incidents AS open_incidents
+FROM levels QUALIFY row_number() OVER (PARTITION BY police_station ORDER BY officers DESC, s) = 1"""
+
+_CODED = (
+    "event_cause, corridor, zone, police_station, event_type, priority, veh_type, junction, gba_identifier"
+)
+REQUEST_DRIFT = _PARSED + f""",
+lab AS ({WITH_LABELLED} SELECT {_CODED} FROM labelled),
+dated AS (
+  SELECT strftime(received_at, '%Y-%m') AS month, {_CODED}
+  FROM parsed JOIN (SELECT DISTINCT request_id, received_at FROM score_requests) USING (request_id)
+),
+asked AS (FROM dated UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_CODED}))),
+known AS (
+  SELECT column_name, coalesce(value, 'unknown') AS value, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS q
+  FROM lab UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_CODED})) GROUP BY 1, 2
+),
+shares AS (
+  SELECT month, column_name, coalesce(value, 'unknown') AS value, count(*) AS n,
+    sum(count(*)) OVER (PARTITION BY month, column_name) AS requests
+  FROM asked GROUP BY 1, 2, 3
+),
+both_sides AS (
+  SELECT m.month, m.column_name, m.requests, v.value, coalesce(s.n, 0) / m.requests AS p, v.q
+  FROM (SELECT DISTINCT month, column_name, requests FROM shares) m
+  JOIN (SELECT column_name, value, q FROM known UNION ALL
+    SELECT DISTINCT column_name, value, NULL FROM shares ANTI JOIN known USING (column_name, value)) v USING (column_name)
+  LEFT JOIN shares s ON s.month = m.month AND s.column_name = m.column_name AND s.value = v.value
+)
+SELECT month, column_name, CAST(requests AS BIGINT) AS requests, coalesce(sum(p) FILTER (q IS NULL), 0) AS unseen_share,
+  sum(abs(p - coalesce(q, 0))) / 2 AS drift
+FROM both_sides GROUP BY ALL"""
+
+HOTSPOT_GRID = WITH_LABELLED + """,
+cells AS (
+  SELECT CAST(floor(100 * latitude) AS INTEGER) AS lat_cell, CAST(floor(100 * longitude) AS INTEGER) AS lon_cell,
+    count(*) AS incidents
+  FROM labelled WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0) GROUP BY 1, 2
+),
+whole AS (SELECT count(*) AS n, avg(incidents) AS m, stddev_pop(incidents) AS s FROM cells),
+near AS (
+  SELECT a.lat_cell, a.lon_cell, a.incidents, count(*) AS k, sum(b.incidents) AS t
+  FROM cells a JOIN cells b ON abs(a.lat_cell - b.lat_cell) <= 1 AND abs(a.lon_cell - b.lon_cell) <= 1 GROUP BY ALL
+)
+SELECT lat_cell, lon_cell, incidents, CASE WHEN n > 1 AND s > 0 AND n > k
+  THEN (t - k * m) / (s * sqrt((n * k - k * k) / (n - 1))) END AS z_score
+FROM near, whole"""

@@ -44,6 +44,24 @@ def test_blocked_top_k_equals_brute_force(spark):
     assert {i: [by_row[i][k] for k in (1, 2, 3)] for i in by_row} == expected
 
 
+def test_search_with_many_equal_vectors_equals_brute_force(spark):
+    rng = np.random.default_rng(2)
+    v = np.vstack([np.tile(rng.normal(size=(1, 6)), (150, 1)), rng.normal(size=(80, 6))])
+    ids = [f"r{i:03d}" for i in rng.permutation(len(v))]
+    units = similarity.unit_vectors(spark.createDataFrame([(i, x.tolist()) for i, x in zip(ids, v)], "id string, v array<double>"), "id", "v")
+    u = v / np.linalg.norm(v, axis=1, keepdims=True)
+    score = np.round(u @ u.T, 6)
+    want = {
+        (a, rank, ids[j])
+        for i, a in enumerate(ids)
+        for rank, j in enumerate(sorted((j for j in range(len(v)) if j != i), key=lambda j: (-score[i, j], ids[j]))[:3], 1)
+    }
+    got = {(r.vec_id, r.rank, r.neighbour_id) for r in similarity.exact_top_k(units, k=3, block_rows=40).collect()}
+    assert got == want
+    some = similarity.exact_top_k_of(units.where("vec_id < 'r050'"), units, k=3, block_rows=40).collect()
+    assert {(r.vec_id, r.rank, r.neighbour_id) for r in some} == {w for w in want if w[0] < "r050"}
+
+
 def test_approx_top_k_recall_and_exact_scores(spark):
     rng = np.random.default_rng(9)
     centers = rng.standard_normal((20, 16))

@@ -5,10 +5,19 @@ import pytest
 from oracle import assert_same
 from roadsense.plans import incident_jobs as I
 from roadsense.plans import listing_jobs as L
+from roadsense.plans import planning_jobs as P
 from roadsense.plans import reference_sql as R
 from roadsense.plans import serving_jobs as S
 from roadsense.plans import similarity_jobs as SIM
 
+PLANNING_CASES = [
+    (P.audit_incident_exports, R.AUDIT_INCIDENT_EXPORTS),
+    (P.as_reported_training_set, R.AS_REPORTED_TRAINING_SET),
+    (P.station_peak_demand, R.STATION_PEAK_DEMAND),
+    (P.request_drift, R.REQUEST_DRIFT),
+    (P.hotspot_grid, R.HOTSPOT_GRID),
+]
+
 CASES = [
     (I.parse_timestamps, R.PARSE_TIMESTAMPS),
     (I.resolution_duration, R.RESOLUTION_DURATION),
@@ -60,6 +69,7 @@ CASES = [
     (S.feedback_accuracy, R.FEEDBACK_ACCURACY),
     (S.class_weights, R.CLASS_WEIGHTS),
     (SIM.cosine_top_k, R.COSINE_TOP_K),
+    *PLANNING_CASES,
 ]
 
 
@@ -70,7 +80,7 @@ def test_matches_reference_on_odd_rows(spark, odd_dir, job, sql):
 
 @pytest.mark.parametrize(
     "job,sql",
-    [(I.congestion_by_corridor, R.CONGESTION_BY_CORRIDOR), (L.list_incidents, R.LIST_INCIDENTS), (I.median_encode, R.MEDIAN_ENCODE)],
+    [(I.congestion_by_corridor, R.CONGESTION_BY_CORRIDOR), (L.list_incidents, R.LIST_INCIDENTS), (I.median_encode, R.MEDIAN_ENCODE), *PLANNING_CASES],
 )
 def test_matches_reference_at_larger_scale(spark, mid_dir, job, sql):
     assert_same(job(spark, mid_dir), mid_dir, sql)
