@@ -2,8 +2,8 @@
 
 ``exact_quantiles`` returns linearly interpolated quantiles (position q*(n-1)
 between the two nearest sorted values) without holding a group's values in one
-task: values are numbered within their group by ``row_index`` and only the two
-rows at each wanted position are fetched by an equi-join. ``approx_quantiles``
+task: equal values are counted first, and running totals of the counts, taken over
+ranges of values, tell which value stands at a wanted position. ``approx_quantiles``
 uses ``percentile_approx`` with a rank error of at most n / accuracy, which
 keeps a fixed-size sketch per group.
 """
@@ -12,108 +12,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadsense.operators.ranking import row_index
+from roadsense.session import cut_lineage, shuffle_partitions
 
 # Sketch accuracy for approximate quantiles: rank error at most n / 10000.
 APPROX_ACCURACY = 10_000
 
 
-# Groups with at most this many values are sorted inside one task; larger
-# groups are ranked across tasks.
-IN_TASK_LIMIT = 1_000_000
-
-
-def _interpolate(lo_v, hi_v, frac):
-    return lo_v + (hi_v - lo_v) * frac
-
-
-def _in_task_quantiles(base: DataFrame, keys: list[str], qs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Quantiles of groups proven small: sort each group's values in one task."""
-    grouped = base.groupBy(*keys).agg(F.sort_array(F.collect_list("_q_v")).alias("_q_s"))
-    n = F.size("_q_s")
-    cols = []
-    for q, name in zip(qs, names):
-        pos = F.lit(float(q)) * (n - 1)
-        lo = F.floor(pos).cast("int")
-        hi = F.least(lo + 1, n - 1)
-        cols.append(_interpolate(F.get("_q_s", lo), F.get("_q_s", hi), pos - lo).alias(name))
-    return grouped.select(*keys, *cols)
+def _value_positions(base: DataFrame, keys: list[str]) -> DataFrame:
+    """Each distinct value's positions ``[_q_from, _q_to)`` among its group's ``_q_n`` sorted values."""
+    counts = base.groupBy(*keys, "_q_v").agg(F.count(F.lit(1)).alias("_q_c"))
+    ranged = counts.repartitionByRange(shuffle_partitions(base.sparkSession), *keys, "_q_v")
+    # Stored, since another run of the range partitioning could cut elsewhere.
+    ranged = cut_lineage(ranged.withColumn("_q_p", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_q_p").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(*keys, "_q_p").agg(F.sum("_q_c").alias("_q_s")).select(
+        *keys, "_q_p", F.coalesce(F.sum("_q_s").over(before), F.lit(0)).alias("_q_b"), F.sum("_q_s").over(group).alias("_q_n")
+    )
+    up_to = Window.partitionBy(*keys, "_q_p").orderBy("_q_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranged.withColumn("_q_r", F.sum("_q_c").over(up_to)).join(parts, [*keys, "_q_p"])
+    end = F.col("_q_b") + F.col("_q_r")
+    return placed.select(*keys, "_q_v", "_q_n", (end - F.col("_q_c")).alias("_q_from"), end.alias("_q_to"))
 
 
 def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    qs: Sequence[float],
-    names: Sequence[str],
-    group_cols: Sequence[str] = (),
-    in_task_limit: int = IN_TASK_LIMIT,
+    df: DataFrame, value: str, qs: Sequence[float], names: Sequence[str], group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group with a column per quantile, named by ``names``.
 
-    Null and NaN values are ignored. Group keys must be non-null. The largest
-    group's size is counted first: when it is within ``in_task_limit`` each
-    group is sorted in one task, otherwise values are ranked across tasks.
+    Null and NaN values are ignored; without any other value there is no row.
+    Group keys must be non-null.
     """
-    group_cols = list(group_cols)
-    base = df.select(*group_cols, F.col(value).alias("_q_v")).where(
-        F.col("_q_v").isNotNull() & ~F.isnan("_q_v")
-    )
-    if group_cols:
-        largest = base.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    else:
-        largest = base.count()
-    if (largest or 0) <= in_task_limit:
-        if not group_cols:
-            one = base.withColumn("_q_g", F.lit(0))
-            return _in_task_quantiles(one, ["_q_g"], qs, names).drop("_q_g")
-        return _in_task_quantiles(base, group_cols, qs, names)
-    if not group_cols:
-        base = base.withColumn("_q_g", F.lit(0))
-        keys = ["_q_g"]
-    else:
-        keys = group_cols
-    ranked = row_index(base, keys, ["_q_v"], out="_q_idx")
-    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_q_n"))
-    wanted = []
-    for qi, q in enumerate(qs):
-        pos = F.lit(float(q)) * (F.col("_q_n") - 1)
-        lo = F.floor(pos).cast("long")
-        wanted.append(
-            F.struct(
-                F.lit(qi).alias("qi"),
-                lo.alias("lo"),
-                F.least(lo + 1, F.col("_q_n") - 1).alias("hi"),
-                (pos - lo).alias("frac"),
-            )
-        )
-    targets = sizes.select(*keys, F.explode(F.array(*wanted)).alias("t")).select(
-        *keys, "t.*"
-    )
-    positions = targets.select(*keys, "qi", F.explode(F.array("lo", "hi")).alias("_q_idx"))
-    picked = positions.join(ranked, [*keys, "_q_idx"]).dropDuplicates([*keys, "qi", "_q_idx"])
-    vals = targets.alias("t").join(
-        picked.alias("a"),
-        [F.col(f"t.{k}") == F.col(f"a.{k}") for k in keys]
-        + [F.col("t.qi") == F.col("a.qi"), F.col("t.lo") == F.col("a._q_idx")],
-    ).join(
-        picked.alias("b"),
-        [F.col(f"t.{k}") == F.col(f"b.{k}") for k in keys]
-        + [F.col("t.qi") == F.col("b.qi"), F.col("t.hi") == F.col("b._q_idx")],
-    )
-    interp = vals.select(
-        *[F.col(f"t.{k}").alias(k) for k in keys],
-        F.col("t.qi").alias("qi"),
-        _interpolate(F.col("a._q_v"), F.col("b._q_v"), F.col("t.frac")).alias("_q_out"),
-    )
-    out = interp.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("_q_out"))).alias(n) for i, n in enumerate(names)]
-    )
-    if not group_cols:
-        out = out.drop("_q_g")
-    return out
+    keys = list(group_cols) or ["_q_g"]
+    base = df if group_cols else df.withColumn("_q_g", F.lit(0))
+    base = base.select(*keys, F.col(value).alias("_q_v")).where(F.col("_q_v").isNotNull() & ~F.isnan("_q_v"))
+
+    def value_at(position):
+        return F.max(F.when((F.col("_q_from") <= position) & (position < F.col("_q_to")), F.col("_q_v")))
+
+    found = []
+    for q, name in zip(qs, names):
+        exact = F.lit(float(q)) * (F.col("_q_n") - 1)
+        low = F.floor(exact)
+        below, above = value_at(low), value_at(F.least(low + 1, F.col("_q_n") - 1))
+        found.append((below + (above - below) * F.max(exact - low)).alias(name))
+    return _value_positions(base, keys).groupBy(*keys).agg(*found).select(*group_cols, *names)
 
 
 def approx_quantiles(

@@ -13,19 +13,19 @@ def _numpy_quantile(vals, q):
     return v[lo] + (v[hi] - v[lo]) * (pos - lo)
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_exact_quantiles_match_sorting_in_both_paths(spark, limit):
+def test_exact_quantiles_match_sorting(spark):
     rng = np.random.default_rng(7)
     rows = [("hot", float(x)) for x in rng.exponential(50, 3000)]
     rows += [("cold", float(x)) for x in rng.normal(10, 3, 7)]
+    rows += [("half", 30.0)] * 500 + [("half", float(x)) for x in rng.exponential(50, 500)]
     rows += [("one", 5.0), ("dup", 2.0), ("dup", 2.0), ("dup", 9.0)]
     rows += [("hot", None), ("hot", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     got = {
         r["g"]: (r["a"], r["b"])
-        for r in exact_quantiles(df, "v", [0.33, 0.66], ["a", "b"], ["g"], in_task_limit=limit).collect()
+        for r in exact_quantiles(df, "v", [0.33, 0.66], ["a", "b"], ["g"]).collect()
     }
-    for g in ("hot", "cold", "one", "dup"):
+    for g in ("hot", "cold", "half", "one", "dup"):
         vals = [v for k, v in rows if k == g and v is not None and not np.isnan(v)]
         assert got[g][0] == pytest.approx(_numpy_quantile(vals, 0.33), rel=1e-12)
         assert got[g][1] == pytest.approx(_numpy_quantile(vals, 0.66), rel=1e-12)
@@ -33,10 +33,10 @@ def test_exact_quantiles_match_sorting_in_both_paths(spark, limit):
 
 def test_exact_quantiles_without_groups(spark):
     df = spark.createDataFrame([(float(i),) for i in range(101)], "v double")
-    for limit in (0, 10**6):
-        r = exact_quantiles(df, "v", [0.5, 0.33], ["m", "p"], in_task_limit=limit).first()
-        assert r["m"] == 50.0
-        assert r["p"] == pytest.approx(33.0)
+    r = exact_quantiles(df, "v", [0.5, 0.33], ["m", "p"]).first()
+    assert r["m"] == 50.0
+    assert r["p"] == pytest.approx(33.0)
+    assert exact_quantiles(df.where("v < 0"), "v", [0.5], ["m"]).count() == 0
 
 
 def test_approx_quantiles_stay_within_rank_error(spark):
