@@ -19,9 +19,14 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
-    found = language.predict(docs, language.train(docs.where(~language.held_out())))
-    return _only(docs, found.where(F.col("lang_pred") != language.UNKNOWN))
+    """Drop documents without a language: null texts and texts without a letter.
+
+    Where no row has a label to learn from, all other texts stay as well.
+    """
+    model = language.train(docs.where(~language.held_out() & (F.col("lang") != language.UNKNOWN)))
+    if model is None:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    return _only(docs, language.predict(docs, model).where(F.col("lang_pred") != language.UNKNOWN))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

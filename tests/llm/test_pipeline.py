@@ -18,3 +18,10 @@ def test_stages_act_on_what_is_left(spark, tmp_path):
     assert left[3].text == own[2] and left[3].n_chars == len(own[2])
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {0, 2, 3, 6}
+
+
+def test_texts_without_any_label_stay(spark, tmp_path):
+    texts = ["one plain text", "ein anderer Satz", "\u4e2d\u6587", "123 ?!", "", None]
+    rows = [(i, t, None) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1, 2}
