@@ -26,12 +26,22 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language.train(docs.where(~language.held_out() & (F.col("lang") != language.UNKNOWN)))
     if model is None:
         return docs.where(F.col("text").rlike("\\p{L}"))
-    return _only(docs, language.predict(docs, model).where(F.col("lang_pred") != language.UNKNOWN))
+    found = language.predict(docs, model, whole_rows=True)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of those with equal texts."""
-    return _only(docs, exact_dedup.deduplicate(docs).where("doc_id = keep_id"))
+    """Keep one row of those with equal texts, and see that each has an id of its own.
+
+    Later stages tell documents apart by ``doc_id``. A row without one, or with one that a
+    row with another text has too, gets a new id: a hash of its text.
+    """
+    rows = exact_dedup.numbered(docs)
+    kept = stored(exact_dedup.deduplicate(rows, row_col="row").where("kept").select("row", "doc_id", "digest"), "kept")
+    owners = kept.where("doc_id is not null").groupBy("doc_id").agg(F.min("row").alias("row"))
+    new_id = F.shiftrightunsigned(F.xxhash64("digest"), 1)
+    ids = kept.select("row", "digest").join(owners, "row", "left").select("row", F.coalesce("doc_id", new_id).alias("doc_id"))
+    return rows.drop("doc_id").join(ids, "row").select(docs.columns)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

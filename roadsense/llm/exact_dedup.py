@@ -90,9 +90,20 @@ def normalized(text_col: str = "text"):
 
 
 def text_groups(digests: DataFrame) -> DataFrame:
-    """One row for each distinct digest: smallest id and number of documents."""
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    return groups.withColumn("key", F.xxhash64("digest"))
+    """One row for each distinct digest: the row with the smallest id and the number of documents.
+
+    Rows without an id come last; of rows with the same id, the smallest ``row`` is taken.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first")
+    groups = digests.groupBy("digest").agg(first, F.count("*").alias("n"))
+    return groups.select(
+        "digest", F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("first_row"), "n", F.xxhash64("digest").alias("key")
+    )
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` with a number for each row in ``row``, which tells apart rows with equal or no ids."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
 
 
 def snapshot_filters(groups: DataFrame, buckets: int) -> DataFrame:
@@ -134,44 +145,65 @@ def same_bytes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(equal.where("equal"), "first_id", "left_semi")
 
 
-def deduplicate_batch(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deduplicate_batch(
+    snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+) -> DataFrame:
     """Group equal texts over a snapshot and a newer batch.
 
-    Returns ``(doc_id, keep_id, group_size, digest)`` for every document of both:
-    the document that stays for its text, how many have the text, and the SHA-256
-    of the normalised text. The snapshot's smallest id stays, or the batch's where
-    the snapshot lacks the text. Ids must not repeat. Either side may be empty.
+    Returns ``(doc_id, keep_id, group_size, digest, kept, row)`` for every row of both:
+    the document that stays for its text, how many have the text, the SHA-256
+    of the normalised text, and whether this row is the one that stays. The snapshot's
+    smallest id stays, or the batch's where the snapshot lacks the text. Ids may be null
+    or repeat: one row stays for each text, and ``keep_id`` is null if that row has no id.
+    ``row_col`` names a stored column that numbers the rows of both sides; without it they
+    are numbered here. Either side may be empty.
     """
     def plain(docs: DataFrame, old: bool) -> DataFrame:
+        row = [F.col(row_col).alias("row")] if row_col else []
         return docs.select(
-            F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.lit(old).alias("old")
+            F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.lit(old).alias("old"), *row
         )
 
     docs = plain(snapshot, True).union(plain(batch, False))
-    digests = stored(docs.select("doc_id", "old", F.unhex(F.sha2(normalized(), 256)).alias("digest")), "digests")
+    if not row_col:
+        docs = numbered(docs)
+    digests = stored(docs.select("doc_id", "row", "old", F.unhex(F.sha2(normalized(), 256)).alias("digest")), "digests")
     old = stored(text_groups(digests.where("old")), "snapshot")
     new = stored(text_groups(digests.where("not old")), "batch")
     buckets = math.ceil(old.count() / FILTER_KEYS) or 1
     filters = stored(snapshot_filters(old, buckets), "filters")
 
-    known = old.select("digest", F.col("first_id").alias("old_id"), F.col("n").alias("old_n"))
-    pairs = stored(maybe_seen(new, filters, buckets).join(known, "digest"), "matches")
-    pairs = stored(same_bytes(pairs, docs.select("doc_id", "text")), "matches")
+    known = old.select("digest", F.col("first_id").alias("keep_id"), F.col("first_row").alias("old_id"), F.col("n").alias("old_n"))
+    met = maybe_seen(new, filters, buckets).select("digest", F.col("first_row").alias("first_id"), "n")
+    pairs = stored(met.join(known, "digest"), "matches")
+    pairs = stored(same_bytes(pairs, docs.select(F.col("row").alias("doc_id"), "text")), "matches")
 
     from_old = old.join(pairs.select("digest", F.col("n").alias("new_n")), "digest", "left").select(
-        F.lit(True).alias("old"), "digest", F.col("first_id").alias("keep_id"), (F.col("n") + F.coalesce("new_n", F.lit(0))).alias("group_size")
+        F.lit(True).alias("old"),
+        "digest",
+        F.col("first_id").alias("keep_id"),
+        F.col("first_row").alias("keep_row"),
+        (F.col("n") + F.coalesce("new_n", F.lit(0))).alias("group_size"),
     )
-    from_new = new.join(pairs.select("digest", "old_id", "old_n"), "digest", "left").select(
-        F.lit(False), "digest", F.coalesce("old_id", "first_id"), F.col("n") + F.coalesce("old_n", F.lit(0))
+    from_new = new.join(pairs.select("digest", "keep_id", "old_id", "old_n"), "digest", "left").select(
+        F.lit(False),
+        "digest",
+        F.when(F.col("old_id").isNull(), F.col("first_id")).otherwise(F.col("keep_id")),
+        F.coalesce("old_id", "first_row"),
+        F.col("n") + F.coalesce("old_n", F.lit(0)),
     )
-    return digests.join(from_old.union(from_new), ["old", "digest"]).select("doc_id", "keep_id", "group_size", "digest")
+    found = digests.join(from_old.union(from_new), ["old", "digest"])
+    return found.select("doc_id", "keep_id", "group_size", "digest", (F.col("row") == F.col("keep_row")).alias("kept"), "row")
+
 
+def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    """Group equal texts of one table: its older half is the snapshot, the rest the batch.
 
-def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group equal texts of one table: its older half is the snapshot, the rest the batch."""
+    Rows without an id belong to the batch.
+    """
     middle = docs.agg(F.percentile_approx(id_col, 0.5)).first()[0]
-    older = F.col(id_col) <= F.lit(middle if middle is not None else 0)
-    return deduplicate_batch(docs.where(older), docs.where(~older), id_col, text_col)
+    older = F.coalesce(F.col(id_col) <= F.lit(middle if middle is not None else 0), F.lit(False))
+    return deduplicate_batch(docs.where(older), docs.where(~older), id_col, text_col, row_col)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +213,6 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "kept",
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

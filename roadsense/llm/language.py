@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from roadsense.llm.common import DOCUMENTS, sliced
 
@@ -108,12 +109,19 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     return fit_kernel(found["lang"].to_pylist(), bits)
 
 
-def predict(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def predict(
+    docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text", whole_rows: bool = False
+) -> DataFrame:
     """Return ``(doc_id, lang_pred, score)`` for every document from its whole text alone.
 
     ``score`` is the winning regression's value, held between 0 and 1. Texts that
     are null or have no letter, and all texts without a model, get ``und`` and 0.
+    With ``whole_rows`` the text and all other columns follow ``doc_id``.
     """
+    others = [c for c in docs.columns if c not in (id_col, text_col)] if whole_rows else []
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *others)
+    carried = rows.columns if whole_rows else ["doc_id"]
+    schema = StructType(rows.select(*carried).schema.fields).add("lang_pred", StringType()).add("score", DoubleType())
 
     def run(batches):
         points = weights = None
@@ -129,11 +137,10 @@ def predict(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id"
                 values = kernel(rows, points) @ weights + model.base
                 for i, best, value in zip(known, values.argmax(axis=1), values.max(axis=1)):
                     langs[i], scores[i] = model.languages[best], float(min(max(value, 0), 1))
-            columns = [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+            columns = [*batch.columns[: len(carried)], pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, [*carried, "lang_pred", "score"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -126,6 +126,14 @@ def test_new_batch_keeps_what_the_snapshot_has(documents):
     assert got == {10: (10, 2), 11: (11, 1), 1: (10, 2), 2: (2, 2), 3: (2, 2)}
 
 
+def test_one_row_stays_for_each_text_with_repeated_or_no_ids(documents):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "c"), (None, "c"), (None, "d"), (None, "d"), (9, "b")]
+    got = exact_dedup.deduplicate(documents(rows)).collect()
+    assert len(got) == len(rows)
+    found = sorted((r.keep_id or 0, r.group_size) for r in got if r.kept)
+    assert found == [(0, 2), (1, 2), (2, 2), (2, 3)]
+
+
 def test_texts_with_equal_digests_but_other_bytes_are_told_apart(documents, spark):
     docs = documents([(1, "a b"), (2, "a  b"), (3, "c"), (4, "d")])
     pairs = spark.createDataFrame([(2, 1), (4, 3)], "first_id long, old_id long")

@@ -25,3 +25,15 @@ def test_texts_without_any_label_stay(spark, tmp_path):
     rows = [(i, t, None) for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1, 2}
+
+
+def test_rows_with_repeated_or_no_ids_are_packed_once(spark, tmp_path):
+    texts = [" ".join(f"word{n}x{i}" for i in range(30)) for n in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[0])]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "test")
+    left = docs.collect()
+    assert sorted(r.text for r in left) == texts
+    assert len({r.doc_id for r in left} - {None}) == 4 and {1, 2} < {r.doc_id for r in left}
