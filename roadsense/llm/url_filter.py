@@ -64,6 +64,8 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 class UrlModel:
     costs: dict[str, float]  # of each known word, as negative log probability
     odds: dict[str, float] = field(default_factory=dict)  # of blocking, as log ratio for each word
+    prior: float = 0.0  # log ratio of blocked to allowed URLs
+    unwanted: frozenset[str] = frozenset()
     seen: dict[str, list[str]] = field(default_factory=dict)
 
     def split(self, name: str) -> list[str]:
@@ -99,8 +101,14 @@ class UrlModel:
         return [w for name in re.findall("[a-z]+", f"{host} {path}".lower()) for w in self.split(name)]
 
     def score(self, words: list[str]) -> float:
-        """Log odds that a URL with these words is to be blocked."""
-        return sum(self.odds.get(w, 0.0) for w in words)
+        """Log odds that a URL with these words is to be blocked; 0 without any word.
+
+        The prior tells how rare blocked URLs are among those of which nothing is known.
+        An unwanted word already settles that, so it does not count there.
+        """
+        if not words:
+            return 0.0
+        return sum(self.odds.get(w, 0.0) for w in words) + (self.prior if self.unwanted.isdisjoint(words) else 0.0)
 
 
 def word_costs(urls: DataFrame, vocabulary: list[str]) -> dict[str, float]:
@@ -121,7 +129,10 @@ def word_costs(urls: DataFrame, vocabulary: list[str]) -> dict[str, float]:
 def train(urls: DataFrame, vocabulary: list[str], unwanted=UNWANTED) -> UrlModel:
     """Fit the word splitter and the classifier on all URLs (columns host and path).
 
-    Only counts for words of the vocabulary reach the driver.
+    Only counts for words of the vocabulary reach the driver. Both classes are smoothed
+    with one count for each distinct word, dealt out by how frequent the words are
+    overall. A word that no blocked URL has therefore never speaks for blocking,
+    however few URLs are blocked.
     """
     vocabulary = list(dict.fromkeys([*vocabulary, *unwanted]))
     model = UrlModel(word_costs(urls, vocabulary))
@@ -133,6 +144,7 @@ def train(urls: DataFrame, vocabulary: list[str], unwanted=UNWANTED) -> UrlModel
                 words = model.words(host, path)
                 bad = not set(unwanted).isdisjoint(words)
                 found.update((w, bad) for w in words)
+                found["", bad] += bool(words)  # URLs
         rows = [{"word": w, "bad": bad, "n": n} for (w, bad), n in found.items()]
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("word", pa.string()), ("bad", pa.bool_()), ("n", pa.int64())]))
 
@@ -140,9 +152,16 @@ def train(urls: DataFrame, vocabulary: list[str], unwanted=UNWANTED) -> UrlModel
     by = {True: Counter(dict.fromkeys(unwanted, 1)), False: Counter()}
     for r in counts.groupBy("word", "bad").agg(F.sum("n").alias("n")).collect():
         by[r["bad"]][r["word"]] += r["n"]
+    model.prior = math.log((by[True].pop("", 0) + 1) / (by[False].pop("", 0) + 1))
+    model.unwanted = frozenset(unwanted)
     words = by[True].keys() | by[False].keys()
-    total = {bad: sum(found.values()) + len(words) for bad, found in by.items()}
-    model.odds = {w: math.log((by[True][w] + 1) / total[True] * total[False] / (by[False][w] + 1)) for w in words}
+    total = {bad: sum(found.values()) for bad, found in by.items()}
+    spread = len(words) / sum(total.values())
+
+    def share(word: str, bad: bool) -> float:
+        return (by[bad][word] + spread * (by[True][word] + by[False][word])) / (total[bad] + len(words))
+
+    model.odds = {w: math.log(share(w, True) / share(w, False)) for w in words}
     model.seen = {}
     return model
 

@@ -191,6 +191,15 @@ def test_url_rules_and_words(spark):
     assert got == dict(enumerate(urls.values()))
 
 
+def test_clean_urls_of_rare_words_are_allowed(spark):
+    rare = [w for w in url_filter.vocabulary_words() if len(w) > 6 and w not in url_filter.UNWANTED][-90:]
+    urls = [f"http://{a}.org/{b}/{c}" for a, b, c in zip(rare[::3], rare[1::3], rare[2::3])]
+    urls += ["http://city.org/news/water"] * 3000 + ["http://casino.org/play", "http://cheap-pills.org"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id for r in url_filter.judge(pages, url_filter.vocabulary_words()).where("verdict = 'block'").collect()}
+    assert got == {len(urls) - 2, len(urls) - 1}
+
+
 def test_names_are_split_into_likely_words():
     model = url_filter.UrlModel({"cheap": 5.0, "pills": 6.0, "pill": 6.5, "heap": 7.0, "s": 9.0})
     assert model.split("cheappills") == ["cheap", "pills"]
