@@ -32,3 +32,17 @@ def sliced(batches, rows: int = 256):
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+def split_words(text: bytes | None, table: bytes, piece: int = 4 << 20):
+    """Words of a text in lists, each from about ``piece`` bytes; null has none.
+
+    ``table`` translates every byte and must turn all that parts words into a space.
+    """
+    text = (text or b"").translate(table)
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + piece)
+        end = len(text) if end < 0 else end
+        yield text[at:end].split()
+        at = end
