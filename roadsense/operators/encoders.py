@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadsense.operators.quantiles import exact_quantiles
 from roadsense.operators.ranking import row_index
-from roadsense.session import broadcast_if_small
+from roadsense.session import broadcast_if_small, cut_lineage
 
 # Category columns coded by sorted position; a null is coded as this token.
 CODED_COLUMNS = [
@@ -110,6 +110,11 @@ def fit_group_stats(labelled: DataFrame) -> DataFrame:
     )
 
 
+def fit_loads(incidents: DataFrame) -> DataFrame:
+    """Incidents per zone, corridor and police station."""
+    return unpivot(incidents, LOAD_COLUMNS, ["id"]).groupBy("column_name", "value").agg(F.count("id").alias("load"))
+
+
 def fit_medians(labelled: DataFrame) -> DataFrame:
     """Exact median clearing time per cause and per corridor."""
     long = unpivot(labelled, MEDIAN_COLUMNS, ["duration_mins"])
@@ -135,10 +140,10 @@ class FeatureState:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "FeatureState":
         return cls(
-            codes=fit_codes(labelled).cache(),
-            stats=fit_group_stats(labelled).cache(),
-            medians=fit_medians(labelled).cache(),
-            pair_medians=fit_pair_medians(labelled).cache(),
+            codes=cut_lineage(fit_codes(labelled)),
+            stats=cut_lineage(fit_group_stats(labelled)),
+            medians=cut_lineage(fit_medians(labelled)),
+            pair_medians=cut_lineage(fit_pair_medians(labelled)),
         )
 
     def save(self, folder: str) -> None:

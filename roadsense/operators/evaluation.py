@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadsense.operators.ranking import row_index
-from roadsense.session import broadcast_if_small
+from roadsense.session import broadcast_if_small, cut_lineage
 
 CLASS_NAMES = ["Low", "Medium", "High"]
 VOTE_WEIGHTS = (0.3, 0.4, 0.3)
@@ -153,26 +152,45 @@ def blend_weight_search(cases: DataFrame, member_cols: Sequence[str], actual: st
     return holdout_metrics(scored, ["w1", "w2", "w3"]).select("w1", "w2", "w3", "accuracy", "macro_f1")
 
 
-def stratified_split(labelled: DataFrame, key: str = "id", label: str = "target", test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Assign each row to 'train' or 'test', keeping each class's share.
+def stratified_parts(labelled: DataFrame, key: str, label: str, shares: Sequence[float], seed: int = 42) -> DataFrame:
+    """Add ``part``: 0 up to the first of the rising ``shares`` of each class, 1 up to the next, and so on.
 
-    Rows are ordered within their class by a seeded hash of the key and the
-    first round(share * n) go to test, so each class's test count is exact
-    and the split does not depend on partitioning. Numbering within a class
-    uses ``row_index``, which spreads even the largest class over many tasks.
+    Rows stand in the order of a seeded hash of their key within their class, so each
+    class's counts are exact and do not depend on partitioning. Counts for each
+    beginning of the hash tell where a part ends; only rows with that beginning
+    are put in order, and no other column is shuffled.
     """
     h = F.xxhash64(F.lit(seed), F.col(key))
-    ordered = labelled.withColumn("_h", h)
-    ranked = row_index(ordered, [label], ["_h", key], out="_i")
-    sizes = ranked.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    cut = F.round(F.col("_n") * F.lit(test_share))
+    rows = labelled.select(F.col(label).alias("_c"), F.col(key).alias("_k"), h.alias("_h"), F.shiftright(h, 48).alias("_b"))
+    counts = rows.groupBy("_c", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    one_class = Window.partitionBy("_c")
+    counts = cut_lineage(
+        counts.withColumns({"_to": F.sum("_n").over(one_class.orderBy("_b")), "_all": F.sum("_n").over(one_class)})
+    )
+    ends = F.array(*(F.round(F.col("_all") * F.lit(share)).cast("long") for share in shares))
+    edges = counts.select("_c", "_b", (F.col("_to") - F.col("_n")).alias("_from"), "_to", F.posexplode(ends).alias("_part", "_end"))
+    edges = edges.where("_from < _end and _end <= _to")
+    place = F.row_number().over(Window.partitionBy("_c", "_part").orderBy("_h", "_k"))
+    last = rows.join(broadcast_if_small(edges), ["_c", "_b"]).withColumn("_i", place).where("_i = _end - _from")
+    bounds = last.groupBy("_c").agg(F.collect_list(F.struct("_h", "_k")).alias("_bounds"))
+    # A part that ends before the first row has no last row, but counts as passed.
+    passed = counts.select("_c", F.size(F.filter(ends, lambda end: end == 0)).alias("_none")).distinct()
+    bounds = passed.join(bounds, "_c", "left").withColumnRenamed("_c", label)
+    own = F.struct(h.alias("_h"), F.col(key).alias("_k"))
+    beyond = F.when(F.col("_bounds").isNull(), 0).otherwise(F.size(F.filter("_bounds", lambda last: own > last)))
     return (
-        ranked.join(broadcast_if_small(sizes), label)
-        .withColumn("split", F.when(F.col("_i") < cut, F.lit("test")).otherwise(F.lit("train")))
-        .drop("_h", "_i", "_n")
+        labelled.join(broadcast_if_small(bounds), label)
+        .withColumn("part", (F.col("_none") + beyond).cast("int"))
+        .drop("_none", "_bounds")
     )
 
 
+def stratified_split(labelled: DataFrame, key: str = "id", label: str = "target", test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Assign each row to 'train' or 'test' in ``split``, keeping each class's share exactly."""
+    parts = stratified_parts(labelled, key, label, [test_share], seed)
+    return parts.withColumn("split", F.when(F.col("part") == 0, F.lit("test")).otherwise(F.lit("train"))).drop("part")
+
+
 def class_weights(labelled: DataFrame, label: str = "target") -> DataFrame:
     """Per class: count and the balanced weight n / (3 * count)."""
     counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("count"))

@@ -10,6 +10,8 @@ whole batch in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +26,8 @@ LOG_SCHEMA = (
 )
 
 
-def parse_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct posts into parsed records and quarantined bodies."""
+def parse_posts(posts: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Split distinct posts into parsed records, with the ``keep`` columns, and quarantined bodies."""
     distinct = posts.dropDuplicates(["post_id"])
     v = body_variant(F.col("body"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
@@ -35,11 +37,24 @@ def parse_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("posted_at").alias("submitted_at"),
         typed_field(v, "predicted_level", T.IntegerType()).alias("predicted_level"),
         typed_field(v, "actual_level", T.IntegerType()).alias("actual_level"),
+        *keep,
     )
     bad = tagged.where(~F.col("_ok")).select("post_id", "posted_at", "body", F.lit("not_an_object").alias("reason"))
     return good, bad
 
 
+def confirmed_levels(posts: DataFrame) -> DataFrame:
+    """``(id, confirmed)``: each incident's actual level by its latest feedback with a valid one.
+
+    The body's ``event_id`` must be the incident's id exactly, and the level 0, 1 or 2.
+    """
+    good, _ = parse_posts(posts, keep=["body"])
+    event = typed_field(body_variant(F.col("body")), "event_id", T.StringType())
+    valid = good.where(F.col("actual_level").isin(0, 1, 2)).withColumn("id", event).where("id is not null")
+    latest = F.max_by("actual_level", F.struct("submitted_at", "post_id"))
+    return valid.groupBy("id").agg(latest.alias("confirmed"))
+
+
 def number_records(records: DataFrame, first: int = 0) -> DataFrame:
     """Give records sequential ``feedback_id``s from ``first`` in arrival order."""
     ranked = row_index(records, [], ["submitted_at", "post_id"], out="_n")

@@ -38,9 +38,10 @@ def threshold_frame(valid: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def fit_thresholds(valid: DataFrame, exact: bool = True) -> Thresholds:
+    """Both thresholds; NaN where no incident has a clearing time, and so none gets a label."""
     row = threshold_frame(valid, exact).first()
     if row is None or row["p33"] is None:
-        raise ValueError("no incident with a positive clearing time to fit thresholds on")
+        return Thresholds(float("nan"), float("nan"))
     return Thresholds(float(row["p33"]), float(row["p66"]))
 
 

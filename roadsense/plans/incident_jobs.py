@@ -15,10 +15,12 @@ from roadsense.functions import rules
 from roadsense.functions.text import normalize_cause
 from roadsense.operators import analytics, cleaning, features, labels
 from roadsense.operators.encoders import (
+    FEATURE_COLUMNS,
     FeatureState,
     feature_columns_filled,
     fit_codes,
     fit_group_stats,
+    fit_loads,
     fit_medians,
     fit_pair_medians,
 )
@@ -49,6 +51,11 @@ def labelled(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFr
     return labels.labelled_incidents(cleaned_incidents(spark, data_dir), t)[0]
 
 
+def finished(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents that get a label, without it; needs no thresholds."""
+    return labels.valid_durations(cleaned_incidents(spark, data_dir))
+
+
 # -- cleaning -----------------------------------------------------------------
 
 
@@ -108,43 +115,43 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.events_by_cause(labelled(spark, data_dir))
+    return analytics.events_by_cause(finished(spark, data_dir))
 
 
 def events_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.events_by_hour(labelled(spark, data_dir))
+    return analytics.events_by_hour(finished(spark, data_dir))
 
 
 def events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.events_by_day(labelled(spark, data_dir))
+    return analytics.events_by_day(finished(spark, data_dir))
 
 
 def closure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.closure_rate(labelled(spark, data_dir))
+    return analytics.closure_rate(finished(spark, data_dir))
 
 
 def events_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.events_by_zone(labelled(spark, data_dir))
+    return analytics.events_by_zone(finished(spark, data_dir))
 
 
 def median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.median_duration(labelled(spark, data_dir))
+    return analytics.median_duration(finished(spark, data_dir))
 
 
 def median_duration_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.median_duration(labelled(spark, data_dir), exact=False)
+    return analytics.median_duration(finished(spark, data_dir), exact=False)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.monthly_trend(labelled(spark, data_dir))
+    return analytics.monthly_trend(finished(spark, data_dir))
 
 
 def planned_vs_unplanned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.planned_vs_unplanned(labelled(spark, data_dir))
+    return analytics.planned_vs_unplanned(finished(spark, data_dir))
 
 
 def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.hotspots(labelled(spark, data_dir))
+    return analytics.hotspots(finished(spark, data_dir))
 
 
 def congestion_by_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +159,11 @@ def congestion_by_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_by_corporation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.events_by_corporation(labelled(spark, data_dir))
+    return analytics.events_by_corporation(finished(spark, data_dir))
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.dashboard_summary(labelled(spark, data_dir))
+    return analytics.dashboard_summary(finished(spark, data_dir))
 
 
 def dashboard_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,7 +192,7 @@ def dashboard_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.row_features(labelled(spark, data_dir))
+    return features.row_features(finished(spark, data_dir))
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,16 +238,16 @@ def severity_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_codes(labelled(spark, data_dir))
+    return fit_codes(finished(spark, data_dir))
 
 
 def median_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    med = fit_medians(labelled(spark, data_dir))
+    med = fit_medians(finished(spark, data_dir))
     return med.select("column_name", "value", "median_mins", F.log1p("median_mins").alias("log_median"))
 
 
 def pair_median_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    med = fit_pair_medians(labelled(spark, data_dir))
+    med = fit_pair_medians(finished(spark, data_dir))
     return med.select("event_cause", "priority", "median_mins", F.log1p("median_mins").alias("log_cp_med"))
 
 
@@ -249,7 +256,7 @@ def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _stats(spark, data_dir).where(F.col("column_name").isin("zone", "corridor", "police_station"))
+    s = fit_loads(finished(spark, data_dir))
     return s.select("column_name", "value", "load", F.log1p(F.col("load").cast("double")).alias("log_load"))
 
 
@@ -270,15 +277,10 @@ def high_rate_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("column_name", "value", "high_rate")
 
 
-def feature_state(spark: SparkSession, data_dir: str) -> FeatureState:
-    """Lookups fitted on all labelled incidents."""
-    return FeatureState.fit(labelled(spark, data_dir))
-
-
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled incident's 63 features in model order, nulls as 0."""
     lab = labelled(spark, data_dir)
-    feats = feature_state(spark, data_dir).transform(features.row_features(lab))
+    feats = FeatureState.fit(lab).transform(features.row_features(lab))
     return feats.select("id", "target", *feature_columns_filled())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense.operators import export, listing
-from roadsense.plans.incident_jobs import cleaned_incidents, labelled
+from roadsense.plans.incident_jobs import cleaned_incidents, finished
 from roadsense.session import scratch_path
 from roadsense.sources.requests import read_table
 
@@ -24,8 +24,7 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    lab = labelled(spark, data_dir)
-    return lab.where(F.col("status").isin("closed", "resolved")).select("id", "status", "duration_mins")
+    return finished(spark, data_dir).where(F.col("status").isin("closed", "resolved")).select("id", "status", "duration_mins")
 
 
 def export_listing_json(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,111 +1,109 @@
 """Model jobs: train, evaluate, save, reload and score the congestion ensemble.
 
-The trained state (thresholds, fitted feature lookups, ensemble members and
-the feature order) is saved to a model folder. Scoring jobs load the saved
-state; when a data folder has no saved model yet, the training job runs once
-and saves it under the shared checkpoint folder, keyed by the data folder.
+A model folder holds versions that never change once written, and a manifest that names
+them. A version is added to the manifest when all of it is stored, so readers always see
+a whole model and trainings that run at once never mix their files. Scoring jobs load
+the newest version; where a table has no model yet, they train one first and keep it beside
+the shared checkpoint folder, under a key of the table's files.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense.functions import rules
-from roadsense.operators import analytics, evaluation, features, labels, requests
+from roadsense.operators import analytics, evaluation, features, feedback, labels, requests
 from roadsense.operators.encoders import FEATURE_COLUMNS, FeatureState
-from roadsense.operators.ensemble import (
-    MEMBER_SETTINGS,
-    Ensemble,
-    MemberSettings,
-    assemble,
-    fit_ensembles,
-    fit_members,
-    training_frame,
-)
+from roadsense.operators.ensemble import MEMBER_SETTINGS, Ensemble, MemberSettings, assemble, fit_ensembles
 from roadsense.operators.evaluation import PROBABILITY_COLUMNS
-from roadsense.operators.ranking import row_index
-from roadsense.plans.incident_jobs import cleaned_incidents, feature_state, fitted_thresholds, incidents_path, labelled
+from roadsense.plans.incident_jobs import cleaned_incidents, incidents_path
 from roadsense.plans.similarity_jobs import build_similarity_index
-from roadsense.session import checkpoint_dir, file_states, path_exists, scratch_path
+from roadsense.session import checkpoint_dir, cut_lineage, file_states, path_exists, scratch_path
 from roadsense.sources.requests import read_table
 
 KEEP = ["id", "target", "requires_road_closure"]
+TEST_SHARE = 0.2
+TEST_PART = 0
 
 
 @dataclass
 class ModelState:
+    """All that scoring needs: thresholds, fitted feature lookups and the ensemble."""
+
     thresholds: labels.Thresholds
     feature_state: FeatureState
     ensemble: Ensemble
 
-    def featurize(self, rows: DataFrame, keep: list[str]) -> DataFrame:
-        return assemble(self.feature_state.transform(features.row_features(rows)), keep)
-
     def score(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         """Blended class probabilities and level for cleaned incident-like rows."""
-        return self.ensemble.predict(self.featurize(rows, keep))
-
-    def save(self, folder: str) -> None:
-        spark = SparkSession.getActiveSession()
-        spark.createDataFrame(
-            [(self.thresholds.p33, self.thresholds.p66)], "p33 double, p66 double"
-        ).write.mode("overwrite").parquet(f"{folder}/thresholds")
-        spark.createDataFrame(
-            [(i, c) for i, c in enumerate(FEATURE_COLUMNS)], "position int, feature string"
-        ).write.mode("overwrite").parquet(f"{folder}/feature_order")
-        self.feature_state.save(f"{folder}/features")
-        self.ensemble.save(f"{folder}/ensemble")
+        return self.ensemble.predict(assemble(self.feature_state.transform(features.row_features(rows)), keep)).drop("features")
+
+    def save(self, spark: SparkSession, folder: str) -> str:
+        """Add a version to a model folder; returns the version's own folder."""
+        version = uuid.uuid4().hex
+        own = f"{folder}/versions/{version}"
+        limits = [(self.thresholds.p33, self.thresholds.p66)]
+        spark.createDataFrame(limits, "p33 double, p66 double").write.parquet(f"{own}/thresholds")
+        order = list(enumerate(FEATURE_COLUMNS))
+        spark.createDataFrame(order, "position int, feature string").write.parquet(f"{own}/feature_order")
+        self.feature_state.save(f"{own}/features")
+        self.ensemble.save(spark, f"{own}/ensemble")
+        entry = [(version, datetime.now(UTC).isoformat())]
+        spark.createDataFrame(entry, "version string, saved_at string").coalesce(1).write.mode("append").parquet(f"{folder}/manifest")
+        return own
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ModelState":
-        t = spark.read.parquet(f"{folder}/thresholds").first()
-        order = [r["feature"] for r in spark.read.parquet(f"{folder}/feature_order").orderBy("position").collect()]
+        """The newest whole version in a model folder."""
+        newest = spark.read.parquet(f"{folder}/manifest").orderBy(F.desc("saved_at"), "version").first()
+        own = f"{folder}/versions/{newest['version']}"
+        t = spark.read.parquet(f"{own}/thresholds").first()
+        order = [r["feature"] for r in spark.read.parquet(f"{own}/feature_order").orderBy("position").collect()]
         if order != FEATURE_COLUMNS:
             raise ValueError("saved model uses a different feature order")
         return cls(
             labels.Thresholds(t["p33"], t["p66"]),
-            FeatureState.load(spark, f"{folder}/features"),
-            Ensemble.load(spark, f"{folder}/ensemble"),
+            FeatureState.load(spark, f"{own}/features"),
+            Ensemble.load(spark, f"{own}/ensemble"),
         )
 
 
-def prepared(spark: SparkSession, data_dir: str):
-    """Labelled incidents, thresholds, fitted feature state and assembled features."""
-    checkpoint_dir(spark)
-    lab = labelled(spark, data_dir)
-    state = feature_state(spark, data_dir)
-    data = assemble(state.transform(features.row_features(lab)), KEEP).cache()
-    return lab, fitted_thresholds(spark, data_dir), state, data
+def training_data(lab: DataFrame, shares: tuple[float, ...] = (TEST_SHARE,)) -> tuple[FeatureState, DataFrame]:
+    """Feature lookups fitted on labelled incidents, and their features with a stratified ``part``."""
+    state = FeatureState.fit(lab)
+    parts = evaluation.stratified_parts(lab.select("id", "target"), "id", "target", shares).select("id", "part")
+    data = assemble(state.transform(features.row_features(lab)), KEEP)
+    return state, cut_lineage(data.join(parts, "id"))
 
 
-def _split(data: DataFrame) -> tuple[DataFrame, DataFrame]:
-    split = evaluation.stratified_split(data).cache()
-    return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "test").drop("split")
+def _stored_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, labels.Thresholds]:
+    """Labelled incidents, written once for the many passes of a training."""
+    lab, t = labels.labelled_incidents(cleaned_incidents(spark, data_dir))
+    return cut_lineage(lab), t
 
 
-def _member_holdout(spark: SparkSession, data_dir: str, member: int, settings=MEMBER_SETTINGS) -> DataFrame:
-    _, _, _, data = prepared(spark, data_dir)
-    train, test = _split(data)
-    models = fit_members({"h": training_frame(train)}, (member,), settings)["h"]
-    ens = Ensemble(models, (settings[member],), (1.0,))
-    probs = ens.member_probabilities(test)
-    return probs.select("id", *[F.col("m1")[i].alias(n) for i, n in enumerate(PROBABILITY_COLUMNS)])
+def _member_holdout(spark: SparkSession, data_dir: str, settings: MemberSettings) -> DataFrame:
+    _, data = training_data(_stored_labels(spark, data_dir)[0])
+    (member,) = fit_ensembles(data, [TEST_PART], [settings])
+    return member.predict(data.where(F.col("part") == TEST_PART)).select("id", *PROBABILITY_COLUMNS)
 
 
 def train_member_1(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _member_holdout(spark, data_dir, 0)
+    return _member_holdout(spark, data_dir, MEMBER_SETTINGS[0])
 
 
 def train_member_2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _member_holdout(spark, data_dir, 1)
+    return _member_holdout(spark, data_dir, MEMBER_SETTINGS[1])
 
 
 def train_member_3(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _member_holdout(spark, data_dir, 2)
+    return _member_holdout(spark, data_dir, MEMBER_SETTINGS[2])
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -119,59 +117,83 @@ def default_model_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{shared}/roadsense-models/{hashlib.sha1(state.encode()).hexdigest()[:16]}"
 
 
-def train_model(spark: SparkSession, data_dir: str, model_dir: str, settings=MEMBER_SETTINGS) -> DataFrame:
-    """Hold-out evaluation, refit on all rows, save state and derived results.
+@dataclass
+class Trained:
+    state: ModelState
+    holdout: DataFrame  # id, target, requires_road_closure and level of the test rows
+    folder: str
+
+
+def fit_and_save(
+    spark: SparkSession, lab: DataFrame, t: labels.Thresholds, model_dir: str, settings=MEMBER_SETTINGS
+) -> Trained:
+    """Train on the training part and on all rows, and save the latter as the model's newest version.
 
-    Returns one row: labelled_rows, test_rows, macro_f1, accuracy. Writes the
-    model state, the hold-out predictions, the dashboard results and the
-    similarity index below ``model_dir``.
+    Both ensembles are boosted in the same jobs. The test rows' predictions, made by the
+    first, are stored beside the model.
     """
-    lab, t, state, data = prepared(spark, data_dir)
-    train, test = _split(data)
-    fitted = fit_ensembles({"holdout": training_frame(train), "all": training_frame(data)}, settings)
-    pred = fitted["holdout"].predict(test).select("id", "target", "requires_road_closure", "level")
-    pred.write.mode("overwrite").parquet(f"{model_dir}/holdout_predictions")
-    pred = spark.read.parquet(f"{model_dir}/holdout_predictions")
-    ModelState(t, state, fitted["all"]).save(model_dir)
-    for name, df in analytics.dashboard_bundle(lab).items():
-        df.write.mode("overwrite").parquet(f"{model_dir}/dashboard/{name}")
-    build_similarity_index(lab, state=state).write.mode("overwrite").parquet(f"{model_dir}/similarity_index")
-    spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").parquet(f"{model_dir}/_complete")
-    metrics = evaluation.holdout_metrics(pred, actual="target", predicted="level")
-    total = lab.agg(F.count(F.lit(1)).alias("labelled_rows"))
+    state, data = training_data(lab)
+    tested, whole = fit_ensembles(data, [TEST_PART, None], settings)
+    holdout = tested.predict(data.where(F.col("part") == TEST_PART)).select(*KEEP, "level")
+    predictions = f"{model_dir}/holdout/{uuid.uuid4().hex}"
+    holdout.write.parquet(predictions)
+    model = ModelState(t, state, whole)
+    folder = model.save(spark, model_dir)
+    return Trained(model, spark.read.parquet(predictions), folder)
+
+
+def _evaluation(lab: DataFrame, holdout: DataFrame, **counts) -> DataFrame:
+    """One row with ``labelled_rows``, further counts over ``lab``, and the quality on the test rows."""
+    metrics = evaluation.holdout_metrics(holdout, actual="target", predicted="level")
+    total = lab.agg(F.count(F.lit(1)).alias("labelled_rows"), *(c.alias(name) for name, c in counts.items()))
     one = F.lit(0).alias("_one")
     return total.select("*", one).join(metrics.select("*", one), "_one").select(
-        "labelled_rows", F.col("rows").alias("test_rows"), "macro_f1", "accuracy"
+        "labelled_rows", *counts, F.col("rows").alias("test_rows"), "macro_f1", "accuracy"
     )
 
 
+def train_model(spark: SparkSession, data_dir: str, model_dir: str, settings=MEMBER_SETTINGS) -> DataFrame:
+    """Hold-out evaluation, refit on all rows, save state and derived results.
+
+    Returns one row: labelled_rows, test_rows, macro_f1, accuracy. The dashboard results
+    and the similarity index are written beside the model's version.
+    """
+    lab, t = _stored_labels(spark, data_dir)
+    trained = fit_and_save(spark, lab, t, model_dir, settings)
+    for name, df in analytics.dashboard_bundle(lab).items():
+        df.write.parquet(f"{trained.folder}/dashboard/{name}")
+    build_similarity_index(lab, state=trained.state.feature_state).write.parquet(f"{trained.folder}/similarity_index")
+    return _evaluation(lab, trained.holdout)
+
+
 def train_congestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    model_dir = default_model_dir(spark, data_dir)
-    return train_model(spark, data_dir, model_dir).cache()
+    return train_model(spark, data_dir, default_model_dir(spark, data_dir))
 
 
 def trained_model_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the saved model for ``data_dir``, training it first if needed."""
     model_dir = default_model_dir(spark, data_dir)
-    if not path_exists(spark, f"{model_dir}/_complete"):
-        train_model(spark, data_dir, model_dir).collect()
+    if not path_exists(spark, f"{model_dir}/manifest"):
+        fit_and_save(spark, *_stored_labels(spark, data_dir), model_dir)
     return model_dir
 
 
 def holdout_metrics_without_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    pred = spark.read.parquet(f"{trained_model_dir(spark, data_dir)}/holdout_predictions")
-    open_rows = pred.where(~F.coalesce(F.col("requires_road_closure"), F.lit(False)))
-    m = evaluation.holdout_metrics(open_rows, actual="target", predicted="level")
+    """Quality on the test rows whose label the road closure does not give away."""
+    _, data = training_data(_stored_labels(spark, data_dir)[0])
+    (tested,) = fit_ensembles(data, [TEST_PART])
+    open_rows = ~F.coalesce(F.col("requires_road_closure"), F.lit(False))
+    pred = tested.predict(data.where((F.col("part") == TEST_PART) & open_rows))
+    m = evaluation.holdout_metrics(pred, actual="target", predicted="level")
     return m.select(F.col("rows").alias("test_rows"), "accuracy", "macro_f1")
 
 
 def save_and_reload_model_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score with the model in memory, save it, reload it in a new session, score again."""
-    state = ModelState.load(spark, trained_model_dir(spark, data_dir))
-    lab, _ = labels.labelled_incidents(cleaned_incidents(spark, data_dir), state.thresholds)
-    before = state.score(lab, ["id"]).select("id", F.col("level").alias("level_before"), *PROBABILITY_COLUMNS)
-    folder = scratch_path(spark, "model-copy")
-    state.save(folder)
+    """Score with the model in memory, reload it in a new session, score again."""
+    lab, t = _stored_labels(spark, data_dir)
+    folder = scratch_path(spark, "model")
+    model = fit_and_save(spark, lab, t, folder).state
+    before = model.score(lab, ["id"]).select("id", F.col("level").alias("level_before"), *PROBABILITY_COLUMNS)
     fresh = spark.newSession()
     reloaded = ModelState.load(fresh, folder)
     lab2, _ = labels.labelled_incidents(cleaned_incidents(fresh, data_dir), reloaded.thresholds)
@@ -229,70 +251,98 @@ def score_requests_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/recommendations")
 
 
+def station_deployment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Officers and barricades that each police station needs for its open incidents."""
+    state = ModelState.load(spark, trained_model_dir(spark, data_dir))
+    still_open = cleaned_incidents(spark, data_dir).where("status = 'active' and actual_end is null")
+    scored = state.score(still_open, ["police_station", "event_cause"])
+    level = F.col("level")
+    officers = rules.personnel(level, rules.severity(F.col("event_cause")))
+    return scored.groupBy("police_station").agg(
+        F.count(F.lit(1)).alias("open_incidents"),
+        *(F.count_if(level == i).alias(name) for i, name in enumerate(("low", "medium", "high"))),
+        F.sum(officers).cast("long").alias("officers"),
+        F.sum(rules.barricades(level)).cast("long").alias("barricades"),
+    )
+
+
+def retrain_with_feedback(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train on the levels that officers confirmed, where an incident has one, and save the model.
+
+    The latest feedback with a valid level counts. Features built from labels follow the
+    confirmed levels too; the thresholds stay as fitted.
+    """
+    confirmed = feedback.confirmed_levels(read_table(spark, data_dir, "feedback_posts"))
+    lab, t = _stored_labels(spark, data_dir)
+    lab = lab.withColumnRenamed("target", "fitted").join(confirmed, "id", "left")
+    lab = lab.withColumn("target", F.coalesce("confirmed", "fitted"))
+    lab = cut_lineage(lab)
+    trained = fit_and_save(spark, lab.drop("fitted", "confirmed"), t, model_dir or scratch_path(spark, "confirmed-model"))
+    changed = F.count_if(F.col("confirmed") != F.col("fitted"))
+    return _evaluation(lab, trained.holdout, confirmed_rows=F.count("confirmed"), changed_rows=changed)
+
+
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5, settings=MEMBER_SETTINGS) -> DataFrame:
-    """Stratified k-fold macro F1 of the ensemble, all folds trained concurrently."""
-    _, _, _, data = prepared(spark, data_dir)
-    ranked = row_index(data.withColumn("_h", F.xxhash64(F.lit(42), F.col("id"))), ["target"], ["_h", "id"], out="_i")
-    folded = ranked.withColumn("fold", F.pmod(F.col("_i"), F.lit(folds)).cast("int")).drop("_h", "_i").cache()
-    trains = {str(f): training_frame(folded.where(F.col("fold") != f).drop("fold")) for f in range(folds)}
-    fitted = fit_ensembles(trains, settings)
-    parts = []
-    for f in range(folds):
-        pred = fitted[str(f)].predict(folded.where(F.col("fold") == f))
-        m = evaluation.holdout_metrics(pred, actual="target", predicted="level")
-        parts.append(m.select(F.lit(f).alias("fold"), "rows", "macro_f1"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Stratified k-fold macro F1 of the ensemble, all folds trained in the same jobs."""
+    _, data = training_data(_stored_labels(spark, data_dir)[0], tuple((f + 1) / folds for f in range(folds - 1)))
+    scored = None
+    for fold, ensemble in enumerate(fit_ensembles(data, range(folds), settings)):
+        pred = ensemble.predict(data.where(F.col("part") == fold)).select(F.col("part").alias("fold"), "target", "level")
+        scored = pred if scored is None else scored.union(pred)
+    metrics = evaluation.holdout_metrics(scored, ["fold"], actual="target", predicted="level")
+    return metrics.select("fold", "rows", "macro_f1")
 
 
 def leak_free_evaluation(spark: SparkSession, data_dir: str, settings=MEMBER_SETTINGS) -> DataFrame:
     """Thresholds, lookups and models fitted on the training part only."""
-    checkpoint_dir(spark)
-    cleaned = cleaned_incidents(spark, data_dir)
-    all_lab, _ = labels.labelled_incidents(cleaned)
-    split = evaluation.stratified_split(all_lab.cache()).drop("target").cache()
-    train_rows = split.where(F.col("split") == "train").drop("split")
-    test_rows = split.where(F.col("split") == "test").drop("split")
+    lab, _ = labels.labelled_incidents(cleaned_incidents(spark, data_dir))
+    split = evaluation.stratified_parts(lab, "id", "target", [TEST_SHARE]).drop("target")
+    split = cut_lineage(split)
+    train_rows = split.where(F.col("part") != TEST_PART)
     t = labels.fit_thresholds(train_rows)
-    train_lab = labels.label(train_rows, t).cache()
-    test_lab = labels.label(test_rows, t)
-    state = FeatureState.fit(train_lab)
-    train = assemble(state.transform(features.row_features(train_lab)), KEEP)
-    test = assemble(state.transform(features.row_features(test_lab)), KEEP)
-    ens = fit_ensembles({"train": training_frame(train)}, settings)["train"]
-    pred = ens.predict(test)
-    m = evaluation.holdout_metrics(pred, actual="target", predicted="level")
+    state = FeatureState.fit(labels.label(train_rows, t))
+    data = assemble(state.transform(features.row_features(labels.label(split, t))), [*KEEP, "part"])
+    data = cut_lineage(data)
+    (tested,) = fit_ensembles(data, [TEST_PART], settings)
+    m = evaluation.holdout_metrics(tested.predict(data.where(F.col("part") == TEST_PART)), actual="target", predicted="level")
     return m.select(
         F.lit(t.p33).alias("p33"), F.lit(t.p66).alias("p66"), F.col("rows").alias("test_rows"), "accuracy", "macro_f1"
     )
 
 
-# Candidate settings searched for the first member: fewer or more rounds,
-# shallower or the stated depth.
-TUNE_CANDIDATES = (
-    MemberSettings(317, 0.01775, 6, 0.8316, "0.7021", 78, True),
-    MemberSettings(317, 0.01775, 4, 0.8316, "0.7021", 78, True),
-    MemberSettings(150, 0.04, 6, 0.8316, "0.7021", 78, True),
-    MemberSettings(150, 0.04, 4, 0.8316, "0.7021", 78, True),
+# Candidate settings searched for the first member: step sizes, depths and leaf sizes.
+TUNE_CANDIDATES = tuple(
+    replace(MEMBER_SETTINGS[0], step=step, depth=depth, min_leaf=least)
+    for step in (0.01775, 0.05)
+    for depth in (4, 6)
+    for least in (20, 78)
 )
+TUNE_FIRST_ROUNDS = 40
 
 
 def tune_member(spark: SparkSession, data_dir: str, candidates=TUNE_CANDIDATES) -> DataFrame:
-    """Score each candidate setting on the hold-out; flag the best by macro F1."""
-    _, _, _, data = prepared(spark, data_dir)
-    train, test = _split(data)
-    fitted = fit_members({"t": training_frame(train)}, tuple(range(len(candidates))), candidates)["t"]
-    rows = []
-    for i, (s, models) in enumerate(zip(candidates, fitted)):
-        pred = Ensemble([models], (s,), (1.0,)).predict(test)
-        m = evaluation.holdout_metrics(pred, actual="target", predicted="level").first()
-        rows.append((i, s.rounds, s.step, s.depth, s.row_sample, s.feature_sample, s.min_leaf, m["accuracy"], m["macro_f1"]))
-    best = max(rows, key=lambda r: (r[-1], -r[0]))[0]
+    """Search settings by successive halving; one row for each candidate, the best one flagged.
+
+    All candidates start with few rounds. The better half by macro F1 on the test rows goes
+    on with twice as many, until one is left. ``rounds`` says how far a candidate came.
+    """
+    _, data = training_data(_stored_labels(spark, data_dir)[0])
+    test = data.where(F.col("part") == TEST_PART)
+    running, rounds, rows = list(enumerate(candidates)), TUNE_FIRST_ROUNDS, {}
+    while running:
+        scored = []
+        settings = [replace(s, rounds=min(rounds, s.rounds)) for _, s in running]
+        (together,) = fit_ensembles(data, [TEST_PART], settings)
+        for (i, _), s, trees in zip(running, settings, together.trees):
+            pred = Ensemble(together.cuts, [trees], [1.0]).predict(test)
+            m = evaluation.holdout_metrics(pred, actual="target", predicted="level").first()
+            rows[i] = (i, s.rounds, s.step, s.depth, s.row_sample, s.feature_sample, s.min_leaf, m["accuracy"], m["macro_f1"])
+            scored.append((-m["macro_f1"], i))
+        best = min(scored)[1]
+        ahead = {i for _, i in sorted(scored)[: len(scored) // 2]}
+        running, rounds = [(i, s) for i, s in running if i in ahead], rounds * 2
     return spark.createDataFrame(
-        [r + (r[0] == best,) for r in rows],
-        "candidate int, rounds int, step double, depth int, row_sample double, feature_sample string, "
+        [rows[i] + (i == best,) for i in sorted(rows)],
+        "candidate int, rounds int, step double, depth int, row_sample double, feature_sample double, "
         "min_leaf int, accuracy double, macro_f1 double, best boolean",
     )
-

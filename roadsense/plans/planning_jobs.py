@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadsense.functions import rules
 from roadsense.operators import planning
-from roadsense.plans.incident_jobs import labelled, raw_incidents
+from roadsense.plans.incident_jobs import finished, labelled, raw_incidents
 from roadsense.plans.serving_jobs import parsed_requests
 
 
@@ -31,9 +31,9 @@ def station_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly distance between scoring requests and the incidents behind the model."""
-    return planning.category_drift(parsed_requests(spark, data_dir), labelled(spark, data_dir))
+    return planning.category_drift(parsed_requests(spark, data_dir), finished(spark, data_dir))
 
 
 def hotspot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells with their number of incidents and how unusual their neighbourhood is."""
-    return planning.hotspot_cells(labelled(spark, data_dir))
+    return planning.hotspot_cells(finished(spark, data_dir))
