@@ -9,9 +9,10 @@ nothing, and batch order does not matter. Reading costs one scan and one
 shuffle by id over all folders; where a table format with MERGE is available,
 the same batches can be merged in place instead.
 
-The stream jobs use ``foreachBatch`` with the micro-batch id as the folder key:
-a micro-batch replayed after a failure rewrites the same folder, which gives
-exactly-once effect on top of the checkpointed file source.
+The stream jobs use ``foreachBatch``; the stream's id and the micro-batch's number make
+the folder key. A micro-batch replayed after a failure rewrites the same folder, which
+gives exactly-once effect on top of the checkpointed file source, and a stream with
+a new checkpoint adds to the table instead of replacing what others wrote.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadsense.operators import analytics, labels
 from roadsense.operators.cleaning import CLEANED_COLUMNS, clean, latest_versions
@@ -55,9 +57,16 @@ def incident_file_stream(spark: SparkSession, source_dir: str, max_files_per_tri
     )
 
 
-def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+def start_batches(stream: DataFrame, handler: Callable[[DataFrame, str], None], checkpoint: str) -> StreamingQuery:
+    """Call ``handler(rows, key)`` for all new files, with a key that no other micro-batch of any stream has."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        metadata = batch.sparkSession.read.text(f"{checkpoint}/metadata")
+        stream_id = metadata.select(F.get_json_object("value", "$.id")).first()[0]
+        handler(batch, f"{stream_id}-{batch_id:012d}")
+
     return (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -67,10 +76,10 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 def start_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str) -> StreamingQuery:
     """Merge every new export file into the cleaned table; resumes from ``checkpoint``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table_path, f"{batch_id:012d}")
+    def handle(batch: DataFrame, key: str) -> None:
+        merge_batch(batch, table_path, key)
 
-    return _start(incident_file_stream(spark, source_dir), handle, checkpoint)
+    return start_batches(incident_file_stream(spark, source_dir), handle, checkpoint)
 
 
 def start_summary(
@@ -78,12 +87,12 @@ def start_summary(
 ) -> StreamingQuery:
     """Merge new files, then refresh the dashboard header row at ``summary_path``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table_path, f"{batch_id:012d}")
+    def handle(batch: DataFrame, key: str) -> None:
+        merge_batch(batch, table_path, key)
         lab = labels.valid_durations(read_current(batch.sparkSession, table_path))
         analytics.dashboard_summary(lab).write.mode("overwrite").parquet(summary_path)
 
-    return _start(incident_file_stream(spark, source_dir), handle, checkpoint)
+    return start_batches(incident_file_stream(spark, source_dir), handle, checkpoint)
 
 
 def _corridor_contributions(rows: DataFrame, thresholds: labels.Thresholds, sign: int) -> DataFrame:
@@ -95,28 +104,33 @@ def _corridor_contributions(rows: DataFrame, thresholds: labels.Thresholds, sign
     ).toDF("corridor", "n", "high")
 
 
-def corridor_deltas(
-    spark: SparkSession, table_path: str, new_rows: DataFrame, batch_id: int, thresholds: labels.Thresholds
-) -> DataFrame:
-    """Per-corridor changes in (incidents, High incidents) caused by one batch.
+def replaced_versions(spark: SparkSession, table_path: str, new_rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Which of a batch's rows become current, and the stored rows that they replace.
 
-    Only stored versions of the batch's own ids are read (ids are broadcast
-    when their count is proven small), from folders of earlier batches, so a
-    replayed batch yields the same deltas. A new version counts only when it
-    is strictly newer than the stored one, and then replaces its contribution.
+    Only stored versions of the batch's own ids are read (ids are broadcast when their
+    count is proven small), and never those of the batch itself, so a replayed batch
+    gives the same rows. A new version counts only when it is strictly newer.
     """
     ids = new_rows.select("id", F.col("modified_datetime").alias("_new_modified")).cache()
     if path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).where(F.col("batch").cast("long") < batch_id).drop("batch")
+        schema = StructType([*new_rows.schema.fields, StructField("batch", StringType())])
+        stored = spark.read.schema(schema).parquet(table_path).where(F.col("batch") != key).drop("batch")
         prior = latest_versions(stored.join(broadcast_if_small(ids.select("id")), "id", "left_semi"))
     else:
         prior = new_rows.where(F.lit(False))
     newer = ids.join(prior.select("id", F.col("modified_datetime").alias("_old_modified")), "id", "left").where(
         F.col("_old_modified").isNull() | (F.col("_new_modified") > F.col("_old_modified"))
     ).select("id")
-    added = _corridor_contributions(new_rows.join(newer, "id", "left_semi"), thresholds, 1)
-    removed = _corridor_contributions(prior.join(newer, "id", "left_semi"), thresholds, -1)
-    return added.unionByName(removed).groupBy("corridor").agg(F.sum("n").alias("n"), F.sum("high").alias("high"))
+    return new_rows.join(newer, "id", "left_semi"), prior.join(newer, "id", "left_semi")
+
+
+def corridor_deltas(
+    spark: SparkSession, table_path: str, new_rows: DataFrame, key: str, thresholds: labels.Thresholds
+) -> DataFrame:
+    """Per-corridor changes in (incidents, High incidents) caused by one batch."""
+    current, replaced = replaced_versions(spark, table_path, new_rows, key)
+    changes = _corridor_contributions(current, thresholds, 1).unionByName(_corridor_contributions(replaced, thresholds, -1))
+    return changes.groupBy("corridor").agg(F.sum("n").alias("n"), F.sum("high").alias("high"))
 
 
 def corridor_high_rate_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
@@ -144,13 +158,12 @@ def start_corridor_high_rate(
     with the batch, not with the table, apart from one filtered scan.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, key: str) -> None:
         session = batch.sparkSession
-        key = f"{batch_id:012d}"
         new_rows = clean_batch(batch).cache()
-        deltas = corridor_deltas(session, table_path, new_rows, batch_id, thresholds)
+        deltas = corridor_deltas(session, table_path, new_rows, key, thresholds)
         deltas.write.mode("overwrite").parquet(f"{result_path}/deltas/batch={key}")
         new_rows.write.mode("overwrite").parquet(f"{table_path}/batch={key}")
         new_rows.unpersist()
 
-    return _start(incident_file_stream(spark, source_dir), handle, checkpoint)
+    return start_batches(incident_file_stream(spark, source_dir), handle, checkpoint)

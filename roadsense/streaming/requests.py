@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadsense.operators import feedback, requests
 from roadsense.sources.requests import schema_of
+from roadsense.streaming.incident_table import start_batches
 
 
 def request_file_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 16) -> DataFrame:
@@ -33,23 +34,17 @@ def start_scoring(
 
     stream = request_file_stream(spark, source_dir, "score_requests").dropDuplicates(["request_id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, key: str) -> None:
         validated = requests.validate_requests(batch).cache()
-        key = f"batch={batch_id:012d}"
         validated.where(~F.col("accepted")).select("request_id", "received_at", "body", "reason").write.mode(
             "overwrite"
-        ).parquet(f"{out_dir}/rejected/{key}")
+        ).parquet(f"{out_dir}/rejected/batch={key}")
         score_requests(batch.sparkSession, validated, state).write.mode("overwrite").parquet(
-            f"{out_dir}/recommendations/{key}"
+            f"{out_dir}/recommendations/batch={key}"
         )
         validated.unpersist()
 
-    return (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_batches(stream, handle, checkpoint)
 
 
 def start_feedback_accuracy(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str) -> StreamingQuery:

@@ -3,7 +3,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from roadsense.streaming import incident_table
+from roadsense.operators import analytics, labels
+from roadsense.operators.cleaning import clean_latest
+from roadsense.streaming import incident_table, summary
 
 
 def test_merges_ignore_order_repeats_and_older_versions(spark, odd_dir):
@@ -15,9 +17,31 @@ def test_merges_ignore_order_repeats_and_older_versions(spark, odd_dir):
         incident_table.merge_batch(raw.where(month == m), table, m)
     incident_table.merge_batch(raw.where(month == months[0]), table, months[0])
     merged = incident_table.read_current(spark, table)
-    from roadsense.operators.cleaning import clean_latest
-
     direct = clean_latest(raw)
     cols = ["id", "modified_datetime", "duration_mins", "event_cause", "status"]
     assert merged.count() == direct.count()
     assert merged.select(*cols).exceptAll(direct.select(*cols)).count() == 0
+
+
+def test_summary_from_changes_equals_the_whole_after_every_batch(spark, odd_dir, tmp_path):
+    raw = spark.read.parquet(f"{odd_dir}/incidents.parquet").cache()
+    month = F.substring("modified_datetime", 1, 7)
+    months = sorted(r[0] for r in raw.select(month.alias("m")).distinct().collect())
+    received = None
+    for key in [*months[::-9], months[-1]]:  # newest first, and one of them twice
+        batch = raw.where(month == key)
+        summary.apply_batch(batch, f"{tmp_path}/table", f"{tmp_path}/changes", key)
+        received = batch if received is None else received.union(batch)
+        whole = analytics.dashboard_summary(labels.valid_durations(clean_latest(received))).first().asDict()
+        found = spark.read.parquet(f"{tmp_path}/changes/summary").first().asDict()
+        assert abs((found.pop("median_duration") or 0) - (whole.pop("median_duration") or 0)) < 0.11
+        assert found == whole
+
+
+def test_a_new_stream_keeps_what_another_one_stored(spark, odd_dir, tmp_path):
+    raw = spark.read.parquet(f"{odd_dir}/incidents.parquet")
+    first = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
+    for name, rows in (("a", raw.where(first)), ("b", raw.where(~first))):
+        rows.write.parquet(f"{tmp_path}/{name}")
+        incident_table.start_ingest(spark, f"{tmp_path}/{name}", f"{tmp_path}/table", f"{tmp_path}/{name}-checkpoint").awaitTermination()
+    assert incident_table.read_current(spark, f"{tmp_path}/table").count() == raw.select("id").distinct().count()
