@@ -68,7 +68,7 @@ def test_approx_top_k_recall_and_exact_scores(spark):
     vecs = np.repeat(centers, 40, axis=0) + 0.3 * rng.standard_normal((800, 16))
     df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)], "id long, v array<double>")
     units = similarity.unit_vectors(df, "id", "v").cache()
-    got = similarity.approx_top_k(units, dim=16, k=3, bucket_rows=64).collect()
+    got = similarity.approx_top_k(units, k=3, cell_rows=64).collect()
     expected = _brute(vecs, 3)
     truth = {(i, j) for i, js in expected.items() for j in js}
     found = {(r["vec_id"], r["neighbour_id"]) for r in got}
