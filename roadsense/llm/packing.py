@@ -40,6 +40,9 @@ GENERATIONS = 10
 EPOCHS = 3
 REMEMBERED = 300_000
 
+# The split pattern fails on very long runs of white space, so these are cut out first.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}+")
+
 Bins = dict[tuple[int, ...], int]
 
 
@@ -75,6 +78,8 @@ class ChunkIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if len(text) >= 10_000 and LONG_BLANK.search(text):
+            return self.encode_with_long_blanks(text)
         first, *rest = text.split(" ")
         if not (first and first[-1].isspace()) and not ("<" in text and self.whole.search(text)):
             try:
@@ -86,6 +91,19 @@ class ChunkIds(dict):
                 pass
         return array("I", self.codec.encode(text, allowed_special="all")).tobytes()
 
+    def encode_with_long_blanks(self, text: str) -> bytes:
+        """Encode long runs of white space as one piece each, as the split pattern has them.
+
+        The last character of a run belongs to the word behind it, if there is one.
+        """
+        found, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            word_follows = run.end() < len(text) and not self.whole.match(text, run.end())
+            end = run.end() - word_follows
+            found += [self.encode(text[at : run.start()]), array("I", self.codec._encode_single_piece(text[run.start() : end])).tobytes()]
+            at = end
+        return b"".join([*found, self.encode(text[at:])])
+
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode documents and cut those longer than ``capacity`` tokens.

@@ -37,3 +37,13 @@ def test_rows_with_repeated_or_no_ids_are_packed_once(spark, tmp_path):
     left = docs.collect()
     assert sorted(r.text for r in left) == texts
     assert len({r.doc_id for r in left} - {None}) == 4 and {1, 2} < {r.doc_id for r in left}
+
+
+def test_columns_may_have_any_name(spark, tmp_path):
+    texts = [" ".join(f"word{n}x{i}" for i in range(30)) for n in range(3)]
+    rows = [(i, t, "en", 0.5 + i, i * 7, "x", 9) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, score double, row long, lang_pred string, n_words int"
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "test")
+    assert sorted(tuple(r) for r in docs.collect()) == rows

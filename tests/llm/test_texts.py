@@ -218,3 +218,12 @@ def test_empty_tables_give_no_rows(spark, documents, tmp_path):
     assert url_filter.judge(pages, ["a"]).count() == 0
     warc.write_archives(warc.resolve_revisits(pages), str(tmp_path / "w"))
     assert warc.read_archives(spark, str(tmp_path / "w")).count() == 0
+
+
+def test_long_white_space_is_encoded_as_the_tokenizer_does():
+    codec, tokenizer = packing.ChunkIds(packing.tokenizer_definition()), Tokenizer.from_file(BYTE_FILE)
+    special = next(iter(codec.special))
+    blanks = [" " * 12_001, "\n" * 12_001, "\u3000 \t" * 5_000]
+    for text in [before + blank + after for blank in blanks for before in ("", "a", special) for after in ("", "b c", "1", special, "\x1cx")]:
+        assert np.frombuffer(codec.encode(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(codec.encode("a" + " " * 3_000_000 + "b")) > 4_000_000
