@@ -6,7 +6,7 @@ returns the same columns; the last one returns where each document's tokens go.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense.llm import exact_dedup, language, packing, simhash, substring_dedup
@@ -18,6 +18,17 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and all other columns in ``carried``, where no operator's names clash with theirs."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("carried"))
+
+
+def _columns(names: list[str], carried: str = "carried") -> dict[str, Column]:
+    """The documents' columns, taken out of what ``_carried`` made."""
+    return {c: (F.col(c) if c in ("doc_id", "text") else F.col(f"{carried}.`{c}`")).alias(c) for c in names}
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter.
 
@@ -26,8 +37,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language.train(docs.where(~language.held_out() & (F.col("lang") != language.UNKNOWN)))
     if model is None:
         return docs.where(F.col("text").rlike("\\p{L}"))
-    found = language.predict(docs, model, whole_rows=True)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    found = language.predict(_carried(docs), model, whole_rows=True)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*_columns(docs.columns).values())
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,12 +47,12 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     Later stages tell documents apart by ``doc_id``. A row without one, or with one that a
     row with another text has too, gets a new id: a hash of its text.
     """
-    rows = exact_dedup.numbered(docs)
+    rows = exact_dedup.numbered(_carried(docs))
     kept = stored(exact_dedup.deduplicate(rows, row_col="row").where("kept").select("row", "doc_id", "digest"), "kept")
     owners = kept.where("doc_id is not null").groupBy("doc_id").agg(F.min("row").alias("row"))
     new_id = F.shiftrightunsigned(F.xxhash64("digest"), 1)
     ids = kept.select("row", "digest").join(owners, "row", "left").select("row", F.coalesce("doc_id", new_id).alias("doc_id"))
-    return rows.drop("doc_id").join(ids, "row").select(docs.columns)
+    return rows.drop("doc_id").join(ids, "row").select(*_columns(docs.columns).values())
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,14 +66,12 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     Documents without a repeated passage keep their text as it is. ``n_chars``, where
     there is such a column, follows the text.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    carried = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("row"))
-    found = substring_dedup.remove_repeated(carried, keep_spacing=True).where("n_removed < n_words or n_words = 0")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
-    columns = {"doc_id": F.col("doc_id"), "text": F.col("text")} | {c: F.col(f"rest.row.`{c}`") for c in others}
-    if "n_chars" in others:
-        columns["n_chars"] = F.coalesce(n_chars, columns["n_chars"])
-    return found.select(*(columns[c].alias(c) for c in docs.columns))
+    found = substring_dedup.remove_repeated(_carried(docs), keep_spacing=True).where("n_removed < n_words or n_words = 0")
+    columns = _columns(docs.columns, "rest.carried")
+    if "n_chars" in columns:
+        n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
+        columns["n_chars"] = F.coalesce(n_chars, columns["n_chars"]).alias("n_chars")
+    return found.select(*columns.values())
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
