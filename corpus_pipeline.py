@@ -13,11 +13,6 @@ from roadsense.llm import exact_dedup, language, packing, simhash, substring_ded
 from roadsense.llm.common import DOCUMENTS, stored
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-
-
 def _carried(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, and all other columns in ``carried``, where no operator's names clash with theirs."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
@@ -56,8 +51,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _only(docs, simhash.near_duplicates(docs).where("doc_id = component_id"))
+    """Keep one document of each group of near duplicates.
+
+    The ids to drop are stored first: they are few, so Spark sees from their size whether
+    it can take them to the documents instead of shuffling all texts.
+    """
+    dropped = stored(simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id"), "near-copies")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
