@@ -324,7 +324,8 @@ def tune_member(spark: SparkSession, data_dir: str, candidates=TUNE_CANDIDATES)
     """Search settings by successive halving; one row for each candidate, the best one flagged.
 
     All candidates start with few rounds. The better half by macro F1 on the test rows goes
-    on with twice as many, until one is left. ``rounds`` says how far a candidate came.
+    on with twice as many, until one is left. A row has the rounds a candidate came to and
+    its scores with them; the best row of all is flagged.
     """
     _, data = training_data(_stored_labels(spark, data_dir)[0])
     test = data.where(F.col("part") == TEST_PART)
@@ -338,9 +339,9 @@ def tune_member(spark: SparkSession, data_dir: str, candidates=TUNE_CANDIDATES)
             m = evaluation.holdout_metrics(pred, actual="target", predicted="level").first()
             rows[i] = (i, s.rounds, s.step, s.depth, s.row_sample, s.feature_sample, s.min_leaf, m["accuracy"], m["macro_f1"])
             scored.append((-m["macro_f1"], i))
-        best = min(scored)[1]
         ahead = {i for _, i in sorted(scored)[: len(scored) // 2]}
         running, rounds = [(i, s) for i, s in running if i in ahead], rounds * 2
+    best = max(rows.values(), key=lambda row: (row[-1], -row[0]))[0]
     return spark.createDataFrame(
         [rows[i] + (i == best,) for i in sorted(rows)],
         "candidate int, rounds int, step double, depth int, row_sample double, feature_sample double, "
