@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -150,9 +151,10 @@ def test_binary_fuse_filter_finds_its_keys_and_few_others(n):
     assert n < 5000 or len(found[3]) < 1.4 * n
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 3000])
-def test_repeated_passages_equal_brute_force(documents, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, common", [(8 << 20, 50_000), (3000, 50_000), (3000, 3)])
+def test_repeated_passages_equal_brute_force(documents, monkeypatch, block_bytes, common):
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(substring_dedup, "COMMON_ANCHOR", common)
     rows = invented_texts(400)
     random.Random(2).shuffle(rows)
     words = {i: re.findall("[^\x20\x09-\x0d]+", t or "") for i, t in rows}
@@ -173,6 +175,29 @@ def test_repeated_passages_equal_brute_force(documents, monkeypatch, block_bytes
         assert got[i].rest.ids == "kept"
 
 
+def test_texts_that_meet_by_an_equal_hash_are_compared_by_their_words():
+    texts = [" ".join(f"w{i}x{k}" for k in range(40)).encode() for i in range(20)]
+    docs = pa.table({"doc_id": range(20), "text": [t.decode() for t in texts]})
+    marks = substring_dedup._batch("doc_group", list(substring_dedup._packed(np.zeros(20, int), np.arange(20), np.full(20, 15))))
+    pieces = substring_dedup._pieces(docs, marks, 13, 1, np.zeros(0, np.uint64)).to_pylist()
+    assert len(pieces) == 20 and {r["block"] for r in pieces} == {0}
+    reference = {}
+    assert not any(substring_dedup.factors(r["words"], r["doc_id"], reference, 13) for r in pieces)
+
+
+def test_repeated_passages_with_repeated_rows_and_no_ids(documents):
+    text = " ".join(f"word{k}" for k in range(20))
+    rows = [(1, text), (2, text + " more"), (2, text + " more"), (None, text), (None, None), (3, None)]
+    got = substring_dedup.remove_repeated(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 0, 0), (0, 20, 0), (1, 20, 0), (2, 21, 20), (2, 21, 20), (3, 0, 0)]
+
+
+def test_passages_are_parsed_into_the_longest_factors():
+    reference = {}
+    assert substring_dedup.factors(b"a b c d e f", 1, reference, 3) == []
+    assert substring_dedup.factors(b"x b c d e y d e f", 2, reference, 3) == [(1, 5), (6, 9)]
+
+
 def test_empty_tables_give_no_rows(documents):
     empty = documents([])
     assert simhash.near_duplicates(empty).count() == 0
