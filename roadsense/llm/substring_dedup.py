@@ -30,8 +30,7 @@ from roadsense.llm.common import DOCUMENTS, sliced, stored, text_bytes
 WINDOW_WORDS = 13
 # Bytes of text behind each group of documents. A task takes about ten times as much memory.
 BLOCK_BYTES = 8 << 20
-# Groups of documents behind each block of anchor hashes, and reference blocks for each group.
-GROUPS_PER_INDEX = 8
+# Reference blocks for each group of documents.
 REFERENCES_PER_GROUP = 4
 # Around anchors with more places than this, or than one for so many bytes of the corpus, each window
 # is sent by its own words, so that one task never holds all that surrounds a common phrase.
@@ -40,7 +39,7 @@ COMMON_SHARE = 20_000_000
 # Bytes of text that a task remembers to settle its own copies.
 REMEMBERED_BYTES = 32 << 20
 # Bytes of text hashed at once.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _HASH_BYTES = 5  # of each anchor's hash, beside what its block tells
 _SPACES = np.zeros(256, bool)
@@ -178,7 +177,6 @@ def shared_anchors(docs: DataFrame, window: int, groups: int, common: int) -> Da
     each, with the number of its places. Rows without ``doc_group`` list the hashes of
     anchors with more than ``common`` places. Equal hashes of different words only cost a comparison.
     """
-    blocks = groups // GROUPS_PER_INDEX + 1
 
     def index(batches):
         def settled(ids, texts):
@@ -188,10 +186,10 @@ def shared_anchors(docs: DataFrame, window: int, groups: int, common: int) -> Da
             if not len(ids):
                 return
             shared, first, places = _shared(hashes, ids, np.ones(len(ids), np.int64))
-            rows = [(g % blocks, *r) for g, *r in _packed(ids[shared] % groups, ids[shared], at[shared])]
+            rows = list(_packed(ids[shared] % groups, ids[shared], at[shared]))
             sent = first | ~shared
             places[~shared] = 1
-            block = (hashes[sent] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+            block = (hashes[sent] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
             rows += _packed(block.astype(np.int64), ids[sent], at[sent], hashes[sent], places[sent])
             for k in range(0, len(rows), 512):
                 yield from _batch("block", rows[k : k + 512]).to_batches()
