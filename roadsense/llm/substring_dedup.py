@@ -36,8 +36,8 @@ REFERENCES_PER_GROUP = 4
 # is sent by its own words, so that one task never holds all that surrounds a common phrase.
 COMMON_ANCHOR = 50_000
 COMMON_SHARE = 20_000_000
-# Bytes of text that a task remembers to settle its own copies.
-REMEMBERED_BYTES = 32 << 20
+# Bytes of text that a task remembers to settle its own copies; it takes about four times as much memory.
+REMEMBERED_BYTES = 8 << 20
 # Bytes of text hashed at once.
 CHUNK_BYTES = 1 << 19
 
