@@ -7,7 +7,7 @@ one block of it, and documents are parsed against every block that can match the
    that has the least hash. Equal windows have equal anchors. Hashes of anchors tell
    which of them occur in more than one document; all other text stays where it is.
 2. The words around each shared anchor go to the reference block of that anchor. Copies
-   that one task sees itself are settled before they are sent.
+   within one group of documents are settled before they are sent.
 3. In each block, documents are parsed in the order of their ids. A factor starts at the
    first window that the reference has, and is extended as long as the reference goes on.
    Words are compared, not hashes. What is parsed becomes reference for the next document.
@@ -36,8 +36,6 @@ REFERENCES_PER_GROUP = 4
 # is sent by its own words, so that one task never holds all that surrounds a common phrase.
 COMMON_ANCHOR = 50_000
 COMMON_SHARE = 20_000_000
-# Bytes of text that a task remembers to settle its own copies; it takes about four times as much memory.
-REMEMBERED_BYTES = 8 << 20
 # Bytes of text hashed at once.
 CHUNK_BYTES = 1 << 19
 
@@ -237,7 +235,10 @@ def _table(rows: list, schema: str) -> pa.Table:
 
 
 def _pieces(docs: pa.Table, marks: pa.Table, window: int, blocks: int, common: np.ndarray) -> pa.Table:
-    """Words around the shared anchors of a group of documents, each with its reference block."""
+    """Words around the shared anchors of a group of documents, each with its reference block.
+
+    What an earlier document of the group has too is settled here: it becomes a span without ``words``.
+    """
     if not marks.num_rows:
         return _table([], _PIECE)
     size = _anchor_words(window)
@@ -250,7 +251,17 @@ def _pieces(docs: pa.Table, marks: pa.Table, window: int, blocks: int, common: n
     places = dict(zip(ids[runs].tolist(), np.split(at, runs[1:])))
     texts = zip(docs["doc_id"].to_pylist(), docs["text"].cast(pa.binary()).to_pylist())
     marked = sorted((i, t or b"") for i, t in texts if i in places)
-    rows = []
+    rows: list[tuple] = []
+    seen: dict[bytes, int] = {}
+
+    def add(block: int, i: int, start: int, end: int, words: bytes) -> None:
+        if seen.setdefault(words, i) == i:
+            rows.append((block, i, start, end, words))
+        elif rows and rows[-1][4] is None and rows[-1][1] == i and start <= rows[-1][3]:
+            rows[-1] = (*rows[-1][:3], max(end, rows[-1][3]), None)
+        else:
+            rows.append((block, i, start, end, None))
+
     for own, texts in _chunks([i for i, _ in marked], [t for _, t in marked]):
         hashes, _, first_word = _word_hashes(texts)
         at = np.concatenate([places[i] + first for i, first in zip(own, first_word)])
@@ -265,33 +276,13 @@ def _pieces(docs: pa.Table, marks: pa.Table, window: int, blocks: int, common: n
                 if often[k]:
                     for s in range(start, end - window + 1):
                         part = b" ".join(words[s : s + window])
-                        rows.append((xxh3_64_intdigest(part) % blocks, i, s, s + window, part))
+                        add(xxh3_64_intdigest(part) % blocks, i, s, s + window, part)
                 else:
-                    rows.append((block[k], i, start, end, b" ".join(words[start:end])))
+                    add(block[k], i, start, end, b" ".join(words[start:end]))
                 k += 1
     return _table(rows, _PIECE)
 
 
-def _settle(batches):
-    """Turn pieces that an earlier document of the same task has into spans, without ``words``."""
-    seen, size = {}, 0
-    for batch in batches:
-        rows = []
-        for block, i, start, end, words in zip(*(c.to_pylist() for c in batch.columns)):
-            if seen.get(words, i) < i:
-                if rows and rows[-1][4] is None and rows[-1][1] == i and start <= rows[-1][3]:
-                    rows[-1] = (*rows[-1][:3], max(end, rows[-1][3]), None)
-                else:
-                    rows.append((block, i, start, end, None))
-                continue
-            if size > REMEMBERED_BYTES:
-                seen, size = {}, 0
-            seen[words] = i
-            size += len(words)
-            rows.append((block, i, start, end, words))
-        yield from _table(rows, _PIECE).to_batches()
-
-
 def factors(words: bytes, doc_id: int, reference: dict[bytes, int], window: int) -> list[tuple[int, int]]:
     """Parse a document's words into the longest spans ``(start, end)`` that earlier documents have.
 
@@ -335,7 +326,7 @@ def repeated_spans(docs: DataFrame, whole: DataFrame, window: int, groups: int,
         return _table(rows, _SPAN)
 
     marks = anchored.where("doc_group is not null").groupBy("doc_group")
-    sent = whole.groupBy("doc_group").cogroup(marks).applyInArrow(pieces, _PIECE).mapInArrow(_settle, _PIECE)
+    sent = whole.groupBy("doc_group").cogroup(marks).applyInArrow(pieces, _PIECE)
     return sent.groupBy("block").applyInArrow(parse, _SPAN)
 
 
