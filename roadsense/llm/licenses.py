@@ -19,23 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense.llm.common import DOCUMENTS
+from roadsense.llm.license_texts import NOTICES
 
-# Notices by SPDX identifier, as authors write them.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-)
 SHINGLE_WORDS = 5
 WINDOW = 2
 BANDS = 10
@@ -86,9 +71,9 @@ def notice_index(spark: SparkSession, notices=NOTICES) -> tuple[list[tuple[str,
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices=NOTICES) -> DataFrame:
     """Return ``(doc_id, licenses, windows)`` for every document.
 
-    ``licenses`` has the sorted identifiers of all notices of which the text around a
-    retrieved window holds most, and at least 80%, of the shingles; ``windows`` is the number of
-    windows retrieved. Null texts and texts of fewer than five words have none.
+    ``licenses`` has the sorted identifiers of the notices that agree most with the text
+    around a retrieved window, of those with at least 80% of their shingles there and one in the
+    window itself; ``windows`` is the number of windows retrieved. Null texts and texts of fewer than five words have none.
     """
     index, members = notice_index(docs.sparkSession, notices)
     hashes = F.col("hashes")
@@ -97,14 +82,21 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return reduce(lambda a, b: a | b, (band(hashes, start, p).isin(*m) for p, m in zip(POINTS, members)))
 
     def verified(start: Column) -> Column:
-        def held(own: list[int]) -> Column:
-            near = F.slice(hashes, F.greatest(start + 1 - len(own), F.lit(1)), 2 * len(own) + WINDOW)
-            return F.size(F.array_intersect(near, F.array(*map(F.lit, own)))) / len(set(own))
+        window = F.slice(hashes, start + 1, WINDOW)
 
-        shares = F.array(*(F.struct(held(own).alias("share"), F.lit(name).alias("name")) for name, own in index))
-        enough = F.filter(shares, lambda s: s["share"] >= CONTAINMENT)
-        # Versions of one license differ in a word: only the closest notices count.
-        return F.transform(F.filter(enough, lambda s: s["share"] == F.array_max(enough)["share"]), lambda s: s["name"])
+        def agreement(own: list[int]) -> Column:
+            """Shingles of the notice that the text has, less those it lacks; null below the wanted share."""
+            notice, n = F.array(*map(F.lit, own)), len(set(own))
+            near = F.slice(hashes, F.greatest(start + 1 - len(own), F.lit(1)), 2 * len(own) + WINDOW)
+            held = F.transform(F.array(F.size(F.array_intersect(near, notice))), lambda k: F.when(k >= CONTAINMENT * n, 2 * k - n))[0]
+            return F.when(F.arrays_overlap(window, notice), held)
+
+        found = F.array(*(F.struct(agreement(own).alias("agreement"), F.lit(name).alias("name")) for name, own in index))
+        # Licenses share sentences, and versions of one differ in a word: only the notices that agree most count.
+        return F.transform(
+            F.array(found),
+            lambda all_: F.transform(F.filter(all_, lambda s: s["agreement"] == F.array_max(all_["agreement"])), lambda s: s["name"]),
+        )[0]
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), shingles(F.col(text_col)).alias("hashes"))
     rows = rows.select("doc_id", "hashes", F.coalesce(F.filter(window_starts(hashes), retrieved), F.array().cast("array<int>")).alias("starts"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadsense.llm import bpe, language, licenses, packing, spotsigs, url_filter, warc
+from roadsense.llm import bpe, language, license_texts, licenses, packing, spotsigs, url_filter, warc
 
 WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_TOKENIZER)
 BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], packing.BYTE_TOKENIZER)
@@ -142,6 +142,30 @@ def test_license_notices_are_found_in_any_place(documents):
     assert got[104] == ["Apache-2.0", "MIT"]
 
 
+def test_related_licenses_are_told_apart(documents):
+    gnu = (
+        "# {0} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {1} as\n# published by the "
+        "Free Software Foundation, either version {2} of the\n# License, or (at your option) any later version.\n"
+    )
+    bsd2 = license_texts.BSD_CONDITIONS + license_texts.BSD_WARRANTY
+    bsd3 = license_texts.BSD_CONDITIONS + license_texts.BSD_NO_ENDORSEMENT + license_texts.BSD_WARRANTY
+    texts = {
+        gnu.format("Tool", "General Public License", "3"): ["GPL-3.0"],
+        gnu.format("Tool", "General Public License", "2"): ["GPL-2.0"],
+        gnu.format("Tool", "Lesser General Public License", "2.1"): ["LGPL-2.1"],
+        gnu.format("Tool", "Affero General Public License", "3"): ["AGPL-3.0"],
+        bsd2.replace("COPYRIGHT HOLDERS", "REGENTS"): ["BSD-2-Clause"],
+        bsd3.replace("copyright holder nor", "University nor"): ["BSD-3-Clause"],
+        license_texts.MIT_GRANT + license_texts.MIT_WARRANTY: ["MIT-0"],
+        "Copyright (c) 2020 A. Author. " + license_texts.ISC.lower(): ["ISC"],
+        license_texts.UNLICENSE + license_texts.MIT_WARRANTY: ["Unlicense"],
+        bsd2 + " Parts are licensed under the Apache License, Version 2.0.": ["Apache-2.0", "BSD-2-Clause"],
+        "The author disclaims all warranties with regard to this software including the manual.": [],
+    }
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(documents(list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_fingerprints_follow_texts(documents):
     words = [f"w{i}" for i in range(40)]
     long = " the ".join(words)
