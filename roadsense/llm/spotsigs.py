@@ -2,9 +2,9 @@
 
 A signature is a common word and the content words that follow it. Common words are
 spread evenly over running text but rare in menus and lists, so the set of signatures
-describes what a document says. Sets are alike by their Jaccard coefficient. Sets are
-parted by length, so that two sets more than one part apart cannot reach the wanted
-likeness and are not compared at all.
+describes what a document says. Sets are alike by their Jaccard coefficient. Where only
+likeness from some bound on is wanted, sets are parted by length: two sets more than one
+part apart cannot reach the bound and are not compared at all.
 
 Everything runs as SQL expressions.
 """
@@ -25,7 +25,6 @@ ANCHORS = (
 )
 CHAIN = 2  # content words after an anchor
 REACH = 6  # words within which they are looked for
-LEAST_LIKENESS = 0.1
 RANGES = 2000  # of document ids, at most; each is one sorted group of neighbours
 
 
@@ -60,19 +59,22 @@ def fingerprint(signature_set: Column) -> Column:
     return F.concat_ws("-", F.lower(F.hex(F.size(signature_set))), F.lpad(F.lower(F.hex(digest)), 16, "0"))
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
+def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     """Jaccard coefficient of two sets, 0 where it is below ``least``.
 
     The length parts grow by the factor ``1 / least``. Sets that are not in the same
     or in neighbouring parts, or whose lengths alone rule it out, are not intersected.
+    Without a bound every coefficient is exact, however small.
     """
+    shared = F.transform(F.array(F.size(F.array_intersect(a, b))), lambda n: n / (F.size(a) + F.size(b) - n))[0]
+    if least <= 0:
+        return shared
 
     def part(s: Column) -> Column:
         return F.floor(F.log(F.greatest(F.size(s), F.lit(1)).cast("double")) / F.log(F.lit(1 / least)))
 
     shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     possible = (F.abs(part(a) - part(b)) <= 1) & (shorter >= least * longer)
-    shared = F.transform(F.array(F.size(F.array_intersect(a, b))), lambda n: n / (F.size(a) + F.size(b) - n))[0]
     return F.when(possible, F.when(shared >= least, shared).otherwise(0.0)).otherwise(F.lit(0.0))
 
 

@@ -192,8 +192,10 @@ def test_neighbours_meet_across_ranges(spark):
 
 def test_likeness_is_the_jaccard_coefficient(spark):
     rows = [([1, 2, 3], [2, 3, 4]), ([1], [1]), ([1], list(range(30))), (list(range(100)), list(range(50)))]
-    got = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>").select(spotsigs.likeness(F.col("a"), F.col("b"))).collect()
-    assert [r[0] for r in got] == [0.5, 1.0, 0.0, 0.5]
+    sets = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>")
+    got = sets.select(spotsigs.likeness(F.col("a"), F.col("b")), spotsigs.likeness(F.col("a"), F.col("b"), least=0.1)).collect()
+    assert [r[0] for r in got] == [0.5, 1.0, 1 / 30, 0.5]
+    assert [r[1] for r in got] == [0.5, 1.0, 0.0, 0.5]
 
 
 def test_url_rules_and_words(spark):
