@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadsense.operators.analytics import SUMMARY_COLUMNS
 from roadsense.operators.labels import valid_durations
-from roadsense.streaming.incident_table import clean_batch, incident_file_stream, replaced_versions, start_batches
+from roadsense.streaming.incident_table import incident_file_stream, merge_batch, start_batches, version_changes
 
 # Ranges of durations for each doubling; they cover all durations with a few thousand.
 RANGES_PER_DOUBLING = 64
@@ -25,22 +26,22 @@ def duration_range(duration: Column) -> Column:
     return F.floor(F.log2(duration) * RANGES_PER_DOUBLING)
 
 
-def _contributions(incidents: DataFrame, sign: int) -> DataFrame:
+def _contributions(changes: DataFrame) -> DataFrame:
     values = {
         "range": duration_range(F.col("duration_mins")).cast("string"),
         "closure": F.coalesce(F.col("requires_road_closure"), F.lit(False)).cast("string"),
     } | {c: F.col(c) for c in ("corridor", "zone", "priority", "event_type")}
-    return valid_durations(incidents).select(
-        F.lit(sign).alias("n"),
+    return valid_durations(changes).select(
+        "n",
         "duration_mins",
         duration_range(F.col("duration_mins")).alias("range"),
         F.create_map(*(x for name, value in values.items() for x in (F.lit(name), value))).alias("values"),
     )
 
 
-def store_changes(current: DataFrame, replaced: DataFrame, folder: str, key: str) -> None:
+def store_changes(changes: DataFrame, folder: str, key: str) -> None:
     """Write one batch's signed counts below ``folder``; the same key is replaced."""
-    changes = _contributions(current, 1).union(_contributions(replaced, -1)).cache()
+    changes = _contributions(changes).cache()
     tallies = changes.select("n", F.explode("values").alias("measure", "value")).groupBy("measure", "value")
     durations = changes.groupBy("range", "duration_mins").agg(F.sum("n").alias("n")).where("n != 0")
     tallies.agg(F.sum("n").alias("n")).where("n != 0").write.mode("overwrite").parquet(f"{folder}/tallies/batch={key}")
@@ -91,10 +92,8 @@ def summary_from_changes(spark: SparkSession, folder: str) -> DataFrame:
 def apply_batch(batch: DataFrame, table_path: str, folder: str, key: str) -> None:
     """Merge raw export rows into the table and bring the header row below ``folder`` up to date."""
     spark = batch.sparkSession
-    new_rows = clean_batch(batch).cache()
-    store_changes(*replaced_versions(spark, table_path, new_rows, key), folder, key)
-    new_rows.write.mode("overwrite").parquet(f"{table_path}/batch={key}")
-    new_rows.unpersist()
+    merge_batch(batch, table_path, key)
+    store_changes(version_changes(spark, table_path, key, SUMMARY_COLUMNS), folder, key)
     summary_from_changes(spark, folder).write.mode("overwrite").parquet(f"{folder}/summary")
 
 

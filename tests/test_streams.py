@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadsense.operators import analytics, labels
 from roadsense.operators.cleaning import clean_latest
+from roadsense.sources.incidents import INCIDENT_SCHEMA
 from roadsense.streaming import incident_table, summary
 
 
@@ -45,3 +46,26 @@ def test_a_new_stream_keeps_what_another_one_stored(spark, odd_dir, tmp_path):
         rows.write.parquet(f"{tmp_path}/{name}")
         incident_table.start_ingest(spark, f"{tmp_path}/{name}", f"{tmp_path}/table", f"{tmp_path}/{name}-checkpoint").awaitTermination()
     assert incident_table.read_current(spark, f"{tmp_path}/table").count() == raw.select("id").distinct().count()
+
+
+def _versions(spark, *rows):
+    """Made-up export rows ``(id, corridor, minutes to clear, day of the save)``."""
+    fields = [f.name for f in INCIDENT_SCHEMA]
+    known = [
+        {"id": i, "corridor": c, "start_datetime": "2025-01-01 00:00:00", "closed_datetime": f"2025-01-01 00:{m:02d}:00",
+         "modified_datetime": f"2025-02-{day:02d} 00:00:00"}
+        for i, c, m, day in rows
+    ]
+    return spark.createDataFrame([tuple(r.get(f) for f in fields) for r in known], INCIDENT_SCHEMA)
+
+
+def test_changes_of_a_batch_read_few_columns_and_send_no_ids_to_all_tasks(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    incident_table.merge_batch(_versions(spark, ("a", "x", 10, 5), ("b", "x", 20, 5)), table, "first")
+    incident_table.merge_batch(_versions(spark, ("a", "y", 30, 6), ("b", "y", 40, 4), ("c", "y", 50, 1)), table, "second")
+    changes = incident_table.version_changes(spark, table, "second", ["corridor", "duration_mins"])
+    assert sorted(map(tuple, changes.collect())) == [(-1, "x", 10.0), (1, "y", 30.0), (1, "y", 50.0)]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" not in plan
+    scans = [x for x in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in x]
+    assert scans and not any("description" in x for x in scans)
