@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +159,22 @@ def test_pages_concatenate_to_the_filtered_table(spark):
     assert not [r for r in pages if r["query_id"] in (11, 12)]
     totals = {r["query_id"]: (r["valid"], r["total"], r["pages"]) for r in listing.incident_totals(inc, reqs).collect()}
     assert totals[1] == (True, len(high), 4) and totals[11] == (False, None, None) and totals[12] == (True, 57, 12)
+
+
+def test_best_columns_with_ties_equal_a_full_sort():
+    rng = np.random.default_rng(5)
+    for values in (rng.random((40, 3000)), rng.integers(0, 300, (40, 3000)) / 300, np.ones((5, 3000))):
+        rows, cols = similarity._best_columns(values, 3)
+        found = {r: set(cols[rows == r]) for r in range(len(values))}
+        order = np.argsort(-np.round(values, similarity.TIE_DIGITS), axis=1, kind="stable")[:, :3]
+        assert found == {r: set(best) for r, best in enumerate(order)}
+
+
+def test_comparing_blocks_takes_little_memory():
+    units = np.eye(8)[np.arange(6000) % 8] + np.linspace(0, 1, 6000)[:, None]
+    ids = np.arange(6000)
+    tracemalloc.start()
+    similarity._top_candidates(ids, units, ids, units, 3, True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6000 * 6000 * 8 / 2
