@@ -5,7 +5,9 @@ sharing the same filters share one "filter set". Incidents are matched to the
 sets with one equi-join per combination of filters in use (never a join on an
 ``OR`` condition), then numbered by id within each set with the distributed
 ``row_index``; a query's page becomes the positions it covers, and an
-equi-join on (set, position) fetches exactly the rows on that page. No step
+equi-join on (set, position) fetches exactly the ids on that page. Only these ids
+are then looked up for the other columns, so numbering moves ids alone. Incidents
+have one row for each id. No step
 holds a whole set in one task, even the unfiltered set of all incidents.
 """
 
@@ -91,7 +93,7 @@ def incident_totals(incidents: DataFrame, requests: DataFrame) -> DataFrame:
 def list_incidents(incidents: DataFrame, requests: DataFrame) -> DataFrame:
     """Per query, one row per position on its page, with the incident listed there."""
     q = normalise_queries(requests).where("valid")
-    members = set_members(incidents, q)
+    members = set_members(incidents, q).select("set_key", "id")
     ranked = row_index(members, ["set_key"], ["id"], out="idx")
     totals = ranked.groupBy("set_key").agg(F.count(F.lit(1)).alias("n"))
     start = (F.col("page") - 1) * F.col("lim")
@@ -103,7 +105,7 @@ def list_incidents(incidents: DataFrame, requests: DataFrame) -> DataFrame:
         F.explode(F.when(end > start, F.sequence(start, end - 1)).otherwise(F.array().cast("array<long>"))).alias("idx"),
     )
     page = wanted.join(ranked, ["set_key", "idx"])
-    return page.select(
+    return page.join(incidents.select(*LISTING_COLUMNS), "id").select(
         "query_id",
         (F.col("idx") - F.col("start") + 1).cast("int").alias("position"),
         *LISTING_COLUMNS,

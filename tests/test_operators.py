@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadsense.operators import evaluation, listing, requests, similarity
 from roadsense.operators.ranking import row_index
+from roadsense.plans import listing_jobs
 
 
 def test_row_index_matches_sorting_whatever_the_partitioning(spark):
@@ -178,3 +179,10 @@ def test_comparing_blocks_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 6000 * 6000 * 8 / 2
+
+
+def test_listing_numbers_ids_without_other_columns(spark, small_dir, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(listing, "row_index", lambda df, *a, **k: numbered.append(df.columns) or row_index(df, *a, **k))
+    assert listing_jobs.list_incidents(spark, small_dir).count() > 0
+    assert numbered == [["set_key", "id"]]
