@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from roadsense.operators import evaluation
+from roadsense.operators import encoders, evaluation
 from roadsense.operators.ensemble import MEMBER_SETTINGS
 from roadsense.operators.evaluation import PROBABILITY_COLUMNS
 from roadsense.plans import incident_jobs, model_jobs
@@ -87,6 +87,20 @@ def test_feature_matrix_has_the_features_in_model_order(spark, small_dir):
     assert found.where(" or ".join(f"{c} is null or isnan({c})" for c in found.columns[2:])).count() == 0
 
 
+def test_lookups_are_fitted_in_one_pass_over_the_incidents(spark, trained):
+    lab, _, model = trained
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    state = encoders.FeatureState.fit(lab.mapInArrow(count, lab.schema))
+    assert seen.value == lab.count()
+    assert state.codes.exceptAll(model.state.feature_state.codes).count() == 0
+
+
 def test_evaluations_run_with_short_settings(spark, small_dir):
     folds = model_jobs.cross_validate(spark, small_dir, settings=SHORT).collect()
     assert sorted(r.fold for r in folds) == [0, 1, 2, 3, 4] and max(r.rows for r in folds) - min(r.rows for r in folds) <= 3
