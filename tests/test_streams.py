@@ -69,3 +69,12 @@ def test_changes_of_a_batch_read_few_columns_and_send_no_ids_to_all_tasks(spark,
     assert "strategy=broadcast" not in plan
     scans = [x for x in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in x]
     assert scans and not any("description" in x for x in scans)
+
+
+def test_no_incident_ids_pass_through_the_driver_to_find_changes(spark, odd_dir, tmp_path):
+    raw = spark.read.parquet(f"{odd_dir}/incidents.parquet")
+    for key in ("a", "b"):
+        incident_table.merge_batch(raw, f"{tmp_path}/table", key)
+    changes = incident_table.version_changes(spark, f"{tmp_path}/table", "b", ["corridor"])
+    assert changes.count() == 0  # the same versions again
+    assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
