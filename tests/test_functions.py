@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from roadsense.functions import rules
 from roadsense.functions.text import normalize_cause
 from roadsense.functions.timeparse import parse_utc, written_local_time
+from roadsense.operators.cleaning import clean
+from roadsense.sources.incidents import INCIDENT_SCHEMA
 
 T = dt.datetime
 
@@ -91,3 +93,18 @@ def test_unknown_corridor_falls_back(spark):
     df = spark.createDataFrame([("mysore road",), (None,)], "c string")
     got = [r[0] for r in df.select(rules.diversion_routes(F.col("c"))).collect()]
     assert got == [["Use alternate routes"], ["Use alternate routes"]]
+
+
+def test_offsets_of_up_to_a_day_are_removed(spark):
+    cases = [("2024-03-15 19:00:00.5-23:59", T(2024, 3, 16, 18, 59, 0, 500000)), ("2024-03-15 19:00:00+24:00", None), ("x+05:30", None)]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "t string")
+    assert [r[0] for r in df.select(parse_utc(F.col("t"))).collect()] == [e for _, e in cases]
+
+
+def test_cleaning_stays_within_the_method_size_that_the_jvm_compiles(spark, tmp_path):
+    spark.createDataFrame([], INCIDENT_SCHEMA).write.parquet(f"{tmp_path}/incidents")
+    cleaned = clean(spark.read.parquet(f"{tmp_path}/incidents"))
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(cleaned._jdf.queryExecution().executedPlan())
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000
