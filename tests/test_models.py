@@ -3,10 +3,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from roadsense.operators import encoders, evaluation
+from roadsense.operators import encoders, evaluation, labels
 from roadsense.operators.ensemble import MEMBER_SETTINGS
 from roadsense.operators.evaluation import PROBABILITY_COLUMNS
 from roadsense.plans import incident_jobs, model_jobs
+from roadsense.sources.incidents import INCIDENT_SCHEMA
 
 SHORT = tuple(replace(s, rounds=20, step=0.2, depth=3, min_leaf=min(s.min_leaf, 10)) for s in MEMBER_SETTINGS)
 
@@ -109,3 +110,17 @@ def test_evaluations_run_with_short_settings(spark, small_dir):
     assert 0 < honest.p33 < honest.p66 and honest.macro_f1 > 0.25
     tuned = model_jobs.tune_member(spark, small_dir, [replace(s, rounds=80) for s in SHORT]).collect()
     assert sum(r.best for r in tuned) == 1 and sorted(r.rounds for r in tuned) == [40, 40, 80]
+
+
+def test_thresholds_are_fitted_on_the_stored_rows(spark, tmp_path, monkeypatch):
+    fields = [f.name for f in INCIDENT_SCHEMA]
+    rows = [
+        {"id": str(i), "start_datetime": "2025-01-01 00:00:00", "closed_datetime": f"2025-01-01 00:{i:02d}:00", "modified_datetime": "2025-02-01 00:00:00"}
+        for i in range(10)
+    ]
+    spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], INCIDENT_SCHEMA).write.parquet(f"{tmp_path}/incidents.parquet")
+    fitted, fit = [], labels.fit_thresholds
+    monkeypatch.setattr(labels, "fit_thresholds", lambda valid: fitted.append(valid) or fit(valid))
+    lab, t = model_jobs._stored_labels(spark, str(tmp_path))
+    assert not fitted[0].inputFiles()  # the export files are not read and cleaned again
+    assert (lab.count(), lab.where("target = 0").count()) == (9, 3) and t.p33 < t.p66
